@@ -47,15 +47,19 @@ def day_key(day: Column) -> Column:
     return (F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).cast("int")
 
 
+def calendar_attributes(day: Column) -> dict[str, Column]:
+    """The calendar row of a day: key, date and its named parts (English names)."""
+    return {
+        "date_id": day_key(day),
+        "full_date": day,
+        "day_of_month": F.dayofmonth(day).cast("tinyint"),
+        "month_number": F.month(day).cast("tinyint"),
+        "month_name": F.date_format(day, "MMMM"),
+        "quarter": F.quarter(day).cast("tinyint"),
+        "year": F.year(day).cast("smallint"),
+        "weekday_name": F.date_format(day, "EEEE"),
+    }
+
+
 def calendar_columns(day: Column) -> list[Column]:
-    """The calendar row of a day: key, date and its named parts."""
-    return [
-        day_key(day).alias("date_id"),
-        day.alias("full_date"),
-        F.dayofmonth(day).cast("tinyint").alias("day_of_month"),
-        F.month(day).cast("tinyint").alias("month_number"),
-        F.date_format(day, "MMMM").alias("month_name"),
-        F.quarter(day).cast("tinyint").alias("quarter"),
-        F.year(day).cast("smallint").alias("year"),
-        F.date_format(day, "EEEE").alias("weekday_name"),
-    ]
+    return [c.alias(n) for n, c in calendar_attributes(day).items()]

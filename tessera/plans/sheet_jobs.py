@@ -18,6 +18,8 @@ from tessera.functions.dates import is_unshipped
 from tessera.operators import calendar as cal
 from tessera.operators import reports
 from tessera.operators.clean import silver_clean
+from tessera.operators.dimensions import LOCATION, build_dimension
+from tessera.functions.text import fold
 from tessera.plans.full_refresh import SILVER, gold_full_refresh, refresh_from_sheet, silver_reload
 from tessera.plans.warehouse import GOLD_LABELS, GOLD_NAMES, ROLES, SCHEMAS, Warehouse, read_store
 from tessera.schemas import SILVER_SCHEMA
@@ -175,3 +177,14 @@ def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
         "layer", "total_rows", "unshipped",
         ((F.col("total_rows") == bronze_rows) & (F.col("unshipped") == bronze_unshipped)).alias("ok"),
     )
+
+
+def folded_dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Location members whose keys match regardless of case and trailing spaces.
+
+    The four key columns are folded first; the build is then the ordinary
+    one, so a shop spelled two ways becomes one member with the smaller age.
+    """
+    silver = sheet_silver(spark, source_dir)
+    folded = silver.withColumns({c: fold(F.col(c)) for c in LOCATION.natural_key})
+    return build_dimension(LOCATION, folded)
