@@ -1,10 +1,10 @@
 """Jobs and reports over the landed sheet.
 
-Every job here starts from `<source_dir>/sheet.parquet`. The Gold built from
-a sheet is kept per Spark application and sheet content, so the reports,
-counts and dimension views over one sheet share one refresh instead of
-rebuilding the warehouse for each question; `gold_full_refresh` itself
-always rebuilds.
+Every job here starts from `<source_dir>/sheet.parquet`. The Silver and Gold
+built from a sheet are kept per Spark application and sheet content, so the
+reports, counts and dimension views over one sheet share one reload and
+one refresh instead of rebuilding the warehouse for each question;
+`silver_reload` and `gold_full_refresh` themselves always rebuild.
 """
 
 from __future__ import annotations
@@ -18,36 +18,50 @@ from tessera.functions.dates import is_unshipped
 from tessera.operators import calendar as cal
 from tessera.operators import reports
 from tessera.operators.clean import silver_clean
-from tessera.operators.dimensions import LOCATION, build_dimension
+from tessera.operators.dimensions import CUSTOMER, EMPLOYEE, LOCATION, PRODUCT, build_dimension
 from tessera.functions.text import fold
-from tessera.plans.full_refresh import SILVER, gold_full_refresh, refresh_from_sheet, silver_reload
+from tessera.plans.full_refresh import SILVER, gold_full_refresh, silver_reload
 from tessera.plans.warehouse import GOLD_LABELS, GOLD_NAMES, ROLES, SCHEMAS, Warehouse, read_store
 from tessera.schemas import SILVER_SCHEMA
 from tessera.session import work_root
 from tessera.sources.store import TableStore
 from tessera.sources.tables import content_stamp, read_sheet, table_path
 
-_REFRESHED: dict[tuple, str] = {}
+_SILVER: dict[tuple, str] = {}
+_GOLD: set[str] = set()
 
 
-def sheet_store(spark: SparkSession, source_dir: str) -> TableStore:
-    """The store holding Silver and Gold refreshed from this folder's sheet."""
+def _sheet_stamp(spark: SparkSession, source_dir: str) -> tuple:
     path = table_path(source_dir, "sheet")
-    stamp = (spark.sparkContext.applicationId, path, content_stamp(spark, path))
-    root = _REFRESHED.get(stamp)
+    return (spark.sparkContext.applicationId, path, content_stamp(spark, path))
+
+
+def silver_store(spark: SparkSession, source_dir: str) -> TableStore:
+    """A store whose Silver is this folder's sheet, reloaded once per content."""
+    stamp = _sheet_stamp(spark, source_dir)
+    root = _SILVER.get(stamp)
     if root is None:
-        root = work_root(spark, "sheet-gold")
-        refresh_from_sheet(spark, read_sheet(spark, source_dir), root)
-        _REFRESHED[stamp] = root
+        root = work_root(spark, "sheet")
+        silver_reload(read_sheet(spark, source_dir), TableStore(spark, root))
+        _SILVER[stamp] = root
     return TableStore(spark, root)
 
 
+def sheet_store(spark: SparkSession, source_dir: str) -> TableStore:
+    """The same store once Gold has been refreshed from its Silver."""
+    store = silver_store(spark, source_dir)
+    if store.root not in _GOLD:
+        gold_full_refresh(store.read(SILVER, SILVER_SCHEMA), store)
+        _GOLD.add(store.root)
+    return store
+
+
 def sheet_gold(spark: SparkSession, source_dir: str) -> Warehouse:
     return read_store(sheet_store(spark, source_dir), GOLD_NAMES)
 
 
 def sheet_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sheet_store(spark, source_dir).read(SILVER, SILVER_SCHEMA)
+    return silver_store(spark, source_dir).read(SILVER, SILVER_SCHEMA)
 
 
 # ----- load jobs ---------------------------------------------------------
@@ -66,26 +80,28 @@ def gold_full_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sheet_gold(spark, source_dir).location
+    """Location members of the sheet's Silver, keys 1..n (built on its own)."""
+    return build_dimension(LOCATION, sheet_silver(spark, source_dir))
 
 
 def build_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sheet_gold(spark, source_dir).customer
+    return build_dimension(CUSTOMER, sheet_silver(spark, source_dir))
 
 
 def build_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sheet_gold(spark, source_dir).product
+    return build_dimension(PRODUCT, sheet_silver(spark, source_dir))
 
 
 def build_dim_employee(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sheet_gold(spark, source_dir).employee
+    return build_dimension(EMPLOYEE, sheet_silver(spark, source_dir))
 
 
 def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sheet_gold(spark, source_dir).calendar
+    return cal.build_dim_date(sheet_silver(spark, source_dir))
 
 
 def build_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact of a full refresh, keyed to the dimensions of the same run."""
     return sheet_gold(spark, source_dir).fact
 
 
