@@ -76,8 +76,29 @@ class TableStore:
     def new_segment(self, table: str) -> str:
         return f"{self.root}/{SEGMENTS}/{uuid.uuid4().hex}/{table}"
 
-    def write_segment(self, table: str, df: DataFrame) -> str:
-        path = self.new_segment(table)
+    def published_segment(self, table: str, name: str) -> str | None:
+        """The published segment of `table` written under `name`, if any."""
+        marker = f"/{SEGMENTS}/{name}-"
+        for path in self.current().tables.get(table, []):
+            if marker in path:
+                return path
+        return None
+
+    def write_segment(self, table: str, df: DataFrame, name: str | None = None) -> str:
+        """Write `df` as a new segment and return its path.
+
+        With `name` (for example a stream's batch id), a segment already
+        published under that name is returned instead of writing again, so
+        replaying the same input adds nothing. An attempt that was written
+        but never published stays unreferenced; nothing is deleted.
+        """
+        if name is not None:
+            done = self.published_segment(table, name)
+            if done is not None:
+                return done
+            path = f"{self.root}/{SEGMENTS}/{name}-{uuid.uuid4().hex}/{table}"
+        else:
+            path = self.new_segment(table)
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -89,7 +110,9 @@ class TableStore:
     ) -> Publication:
         """Make one new publication from the current one.
 
-        `replace` swaps a table's segment list, `append` extends it. Raises if
+        `replace` swaps a table's segment list, `append` extends it (a segment
+        already listed is not listed twice, so replaying a publish of the same
+        segments changes nothing). Raises if
         another publication appeared since `expected_version` (one writer at
         a time is assumed; this only detects a second one).
         """
@@ -102,7 +125,8 @@ class TableStore:
         for name, paths in (replace or {}).items():
             tables[name] = list(paths)
         for name, paths in (append or {}).items():
-            tables[name] = tables.get(name, []) + list(paths)
+            listed = tables.get(name, [])
+            tables[name] = listed + [p for p in paths if p not in listed]
         new_version = pub.version + 1
         body = json.dumps({"version": new_version, "tables": tables}, sort_keys=True)
         mdir = f"{self.root}/{MANIFESTS}"
