@@ -2,9 +2,11 @@
 
 A sale finds its members by natural key (customer: contact number only).
 Lookups are left joins, so a missing member shows up as a NULL key that the
-not-null check rejects instead of silently dropping the sale. The lookup
-side is reduced to one row per natural key first, so a dirty dimension
-holding a key twice can never multiply sales. Date keys are computed from
+not-null check rejects instead of silently dropping the sale. When the
+dimension is a published one, the lookup side is first cut down to the
+keys the new sales carry and reduced to one row per natural key, so a
+dirty dimension holding a key twice can never multiply sales and an
+append touches only the members it needs. Date keys are computed from
 the day itself (yyyyMMdd); the calendar covers every day by construction
 and the foreign-key check proves it.
 
@@ -28,15 +30,28 @@ from tessera.schemas import FACT_COLUMNS, FACT_MEASURES
 LOOKUP_ORDER = [EMPLOYEE, PRODUCT, LOCATION, CUSTOMER]
 
 
-def lookup_side(dim: Dimension, dim_df: DataFrame) -> DataFrame:
-    """One row per lookup key, the smallest surrogate key if a key repeats."""
-    return dim_df.groupBy(*dim.lookup).agg(F.min(dim.key).alias(dim.key))
+def lookup_side(dim: Dimension, dim_df: DataFrame, sales: DataFrame | None = None) -> DataFrame:
+    """The members a lookup needs, one row per lookup key.
+
+    With `sales`, the dimension is first reduced to the keys those sales
+    carry (semi join, sales keys as the build side), and a key held twice
+    by a dirty dimension resolves to its smallest surrogate key. Without
+    it the dimension is used as is (it is unique by construction).
+    """
+    keys = list(dim.lookup)
+    if sales is None:
+        return dim_df.select(dim.key, *keys)
+    wanted = sales.select(*keys).distinct()
+    reduced = dim_df.select(dim.key, *keys).join(wanted, keys, "left_semi")
+    return reduced.groupBy(*keys).agg(F.min(dim.key).alias(dim.key))
 
 
-def lookup_keys(sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def lookup_keys(sales: DataFrame, dims: dict[str, DataFrame], unique: bool = True) -> DataFrame:
+    """Add the four member keys; `unique=False` for dimensions that may repeat keys."""
     out = sales
     for dim in LOOKUP_ORDER:
-        out = out.join(lookup_side(dim, dims[dim.entity]), list(dim.lookup), "left")
+        side = lookup_side(dim, dims[dim.entity], None if unique else sales)
+        out = out.join(side, list(dim.lookup), "left")
     return out
 
 
@@ -62,7 +77,7 @@ def build_fact(silver: DataFrame, dims: dict[str, DataFrame], stable: bool = Fal
     """
     dated = silver.filter(F.col("purchase_date").isNotNull())
     numbered = assign_dense_keys(dated, "sale_id", 1, stable=stable)
-    return fact_rows(lookup_keys(numbered, dims))
+    return fact_rows(lookup_keys(numbered, dims, unique=True))
 
 
 def append_rows(
@@ -78,4 +93,4 @@ def append_rows(
         first_sale_id,
         order_by=[batch_col, "received_at", "source_file", "source_line"],
     )
-    return fact_rows(lookup_keys(numbered, dims))
+    return fact_rows(lookup_keys(numbered, dims, unique=False))

@@ -31,10 +31,17 @@ def next_key(df: DataFrame, key: str) -> int:
 
 
 def unseen_members(dim: Dimension, published: DataFrame, rows: DataFrame) -> DataFrame:
-    """Members not yet published, each from its first batch, with that batch."""
+    """Members not yet published, each from its first batch, with that batch.
+
+    The published dimension is first reduced to the keys the batches carry
+    (a semi join with the batch keys as the build side, so the dimension is
+    scanned, not shuffled); the anti join then runs against that small set.
+    """
     per_batch = members(dim, rows, [BATCH])
-    known = published.select(*dim.natural_key)
-    unseen = per_batch.join(known, list(dim.natural_key), "left_anti")
+    nk = list(dim.natural_key)
+    batch_keys = per_batch.select(*nk).distinct()
+    known = published.select(*nk).join(batch_keys, nk, "left_semi")
+    unseen = per_batch.join(known, nk, "left_anti")
     if dim.reduce_min:
         return unseen.groupBy(*dim.natural_key).agg(
             F.min(BATCH).alias(BATCH),

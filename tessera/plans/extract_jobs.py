@@ -241,12 +241,14 @@ def incremental_revenue_by_continent(spark: SparkSession, source_dir: str) -> Da
     return reports.revenue_by_continent(wh.fact, wh.location)
 
 
-def extract_load_resume(spark: SparkSession, source_dir: str, chunk: int | None = 1) -> DataFrame:
-    """The incremental load publishing one delivery at a time; its load record.
-
-    Each publication holds one delivery's new members, sales and record
-    row, so a stop between any two leaves a warehouse that a rerun of this
-    job completes exactly (recorded deliveries are skipped).
+def extract_load_resume(spark: SparkSession, source_dir: str, chunk: int | None = None) -> DataFrame:
+    """The resumable incremental load; returns its load record.
+
+    Each publication holds its deliveries' new members, sales and record
+    rows (`chunk` deliveries at most, all pending ones by default), so a
+    stop at any point leaves a warehouse that a rerun of this job completes
+    exactly: recorded deliveries are skipped, an unrecorded one is redone
+    from the start.
     """
     store = TableStore(spark, work_root(spark, "resume"))
     inc.ensure_published(store, published_paths(source_dir))

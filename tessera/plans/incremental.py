@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import calendar as cal
-from tessera.operators.checks import null_counts
 from tessera.operators.dimensions import CUSTOMER, ENTITY_DIMENSIONS, LoadConflict
 from tessera.operators.facts import append_rows
 from tessera.operators.merge import BATCH, first_conflict_batch, keyed_new_members, next_key, unseen_members
@@ -104,11 +103,32 @@ def with_batches(rows: DataFrame, delivery_table: DataFrame) -> DataFrame:
     return rows.join(d, ["source_file", "received_at"], "inner")
 
 
-def ensure_published(store: TableStore, initial: dict[str, list[str]]) -> Publication:
-    """Publish the starting warehouse by reference if the store is empty."""
+NEXT_KEYS = "next_keys"
+_KEYS = {"location": "location_id", "customer": "customer_id", "product": "product_id",
+         "employee": "employee_id", "fact": "sale_id"}
+
+
+def ensure_published(
+    store: TableStore, initial: dict[str, list[str]], names: dict[str, str] = PUBLISHED_NAMES
+) -> Publication:
+    """Publish the starting warehouse by reference if the store is empty.
+
+    The next free surrogate key of each table is found once here (one
+    aggregate per table) and then carried in the store's metadata, so later
+    loads never rescan a table to continue its keys.
+    """
     pub = store.current()
     if pub.version == 0:
-        pub = store.publish(replace=initial)
+        spark = store.spark
+        parts = [
+            spark.read.parquet(*initial[names[role]]).agg(
+                F.lit(names[role]).alias("t"), F.max(key).cast("long").alias("m")
+            )
+            for role, key in _KEYS.items()
+        ]
+        tops = reduce(lambda a, b: a.unionByName(b), parts).collect()
+        next_keys = {r["t"]: int(r["m"] or 0) + 1 for r in tops}
+        pub = store.publish(replace=initial, meta={NEXT_KEYS: next_keys})
     return pub
 
 
@@ -126,11 +146,11 @@ def load_deliveries(
     Raises LoadConflict, after publishing the batches before it, when a
     batch brings two identities for one new contact number.
     """
+    all_deliveries = deliveries(lines).checkpoint(eager=True)
     while True:
         pub = store.current()
         recorded = store.read(LOAD_RECORD, RECORD_SCHEMA, pub)
-        done = recorded.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-        all_deliveries = deliveries(lines)
+        done = recorded.count()
         pending = all_deliveries.join(
             recorded.select("file_name", "received_at"), ["file_name", "received_at"], "left_anti"
         )
@@ -162,6 +182,14 @@ def _apply(
 ) -> tuple[Publication, int | None]:
     spark = store.spark
     wh = read_store(store, names, pub)
+    next_keys = dict(pub.meta.get(NEXT_KEYS) or {})
+
+    def start_of(role: str) -> int:
+        name = names[role]
+        if name not in next_keys:
+            next_keys[name] = next_key(wh.table(role), _KEYS[role])
+        return next_keys[name]
+
     batch_lines = lines.join(
         pending.select("file_name", "received_at"), ["file_name", "received_at"], "left_semi"
     )
@@ -169,10 +197,12 @@ def _apply(
     classified = spark.read.schema(LANDING_SCHEMA).parquet(landing_path)
     valid = with_batches(silver_rows(classified), pending)
 
-    conflict = first_conflict_batch(CUSTOMER, unseen_members(CUSTOMER, wh.customer, valid))
+    unseen = {CUSTOMER.entity: unseen_members(CUSTOMER, wh.customer, valid).checkpoint(eager=True)}
+    conflict = first_conflict_batch(CUSTOMER, unseen[CUSTOMER.entity])
     if conflict is not None:
         valid = valid.filter(F.col(BATCH) < conflict)
         pending = pending.filter(F.col(BATCH) < conflict)
+        unseen[CUSTOMER.entity] = unseen[CUSTOMER.entity].filter(F.col(BATCH) < conflict)
         if pending.isEmpty():
             return pub, conflict
 
@@ -180,12 +210,15 @@ def _apply(
     new_dims: dict[str, DataFrame] = {}
     for dim in ENTITY_DIMENSIONS:
         role = dim.entity
-        published = wh.table(role)
-        unseen = unseen_members(dim, published, valid)
-        keyed = keyed_new_members(dim, unseen, next_key(published, dim.key)).select(*dim.columns)
+        fresh = unseen.get(role)
+        if fresh is None:
+            fresh = unseen_members(dim, wh.table(role), valid)
+        start = start_of(role)
+        keyed = keyed_new_members(dim, fresh, start).select(*dim.columns)
         path = store.write_segment(names[role], keyed)
         append[names[role]] = [path]
         new_dims[role] = spark.read.schema(SCHEMAS[role]).parquet(path)
+        next_keys[names[role]] = start + new_dims[role].count()
     new_days = cal.missing_days(wh.calendar, valid)
     append[names["calendar"]] = [store.write_segment(names["calendar"], new_days)]
 
@@ -193,14 +226,18 @@ def _apply(
         role: wh.table(role).select(*SCHEMAS[role].names).unionByName(new_dims[role])
         for role in ENTITY
     }
-    new_fact = append_rows(valid, merged, next_key(wh.fact, "sale_id"))
-    fact_path = store.write_segment(names["fact"], new_fact)
+    first_sale = start_of("fact")
+    fact_path = store.write_segment(names["fact"], append_rows(valid, merged, first_sale))
     append[names["fact"]] = [fact_path]
-
     stored_fact = spark.read.schema(SCHEMAS["fact"]).parquet(fact_path)
-    bad = null_counts(stored_fact, names["fact"], required("fact")).filter("null_rows > 0").collect()
-    if bad:
-        raise LoadConflict(f"new sales miss required values: {[r.asDict() for r in bad]}")
+    checked = stored_fact.agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.count_if(F.col(c).isNull()).alias(c) for c in required("fact")],
+    ).first()
+    missing = {c: checked[c] for c in required("fact") if checked[c]}
+    if missing:
+        raise LoadConflict(f"new sales miss required values: {missing}")
+    next_keys[names["fact"]] = first_sale + checked["n"]
 
     loaded = (
         valid.groupBy(F.col("source_file").alias("file_name"), "received_at")
@@ -223,7 +260,10 @@ def _apply(
     )
     append[LOAD_RECORD] = [store.write_segment(LOAD_RECORD, record)]
     append[LANDING] = [landing_path]
-    return store.publish(append=append, expected_version=pub.version), conflict
+    published = store.publish(
+        append=append, expected_version=pub.version, meta={NEXT_KEYS: next_keys}
+    )
+    return published, conflict
 
 
 def warehouse_counts(store: TableStore, names: dict[str, str] = PUBLISHED_NAMES, pub=None) -> DataFrame:

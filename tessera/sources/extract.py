@@ -69,17 +69,36 @@ def normalize_name(name: Column) -> Column:
 _NORMALIZED = {c: c.replace("_", "").lower() for c in SHEET_COLUMNS}
 
 
+def _position_column(c: str) -> str:
+    return f"_pos_{c}"
+
+
 def delivery_headers(lines: DataFrame) -> DataFrame:
-    """(file_name, received_at, header) with the normalized header names."""
+    """One row per delivery: its field count and where each sheet column sits.
+
+    The header is bound once per delivery, so each data line only picks
+    fields by position: `_pos_<column>` is the 1-based field position, 0
+    when the header lacks the column; `_width` is NULL for a spoiled header.
+    """
     heads = lines.filter(F.col("line_no") == 1).select(
         "file_name", "received_at", strip_cr(F.col("line")).alias("line")
     )
-    return heads.select(
+    names = heads.select(
         "file_name",
         "received_at",
         F.when(well_formed(F.col("line")), F.transform(split_fields(F.col("line")), normalize_name))
         .alias("header"),
     )
+    return names.select(
+        "file_name",
+        "received_at",
+        F.size("header").alias("_width"),
+        *[
+            F.coalesce(F.array_position("header", F.lit(_NORMALIZED[c])), F.lit(0))
+            .cast("int").alias(_position_column(c))
+            for c in SHEET_COLUMNS
+        ],
+    ).withColumn("_width", F.when(F.col("_width") >= 0, F.col("_width")))
 
 
 def parse_deliveries(lines: DataFrame) -> DataFrame:
@@ -96,21 +115,22 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
     headers = delivery_headers(lines)
     joined = data.join(headers, ["file_name", "received_at"], "left")
     fields = F.when(well_formed(F.col("line")), split_fields(F.col("line")))
+    positions = [_position_column(c) for c in SHEET_COLUMNS]
     staged = joined.select(
-        "file_name", "received_at", "line_no", "line", "header", fields.alias("fields")
+        "file_name", "received_at", "line_no", "line", "_width", *positions, fields.alias("fields")
     )
     shape_ok = (
-        F.col("header").isNotNull()
+        F.col("_width").isNotNull()
         & F.col("fields").isNotNull()
-        & (F.size("fields") == F.size("header"))
+        & (F.size("fields") == F.col("_width"))
     )
 
     def field(c: str) -> Column:
-        pos = F.array_position(F.col("header"), F.lit(_NORMALIZED[c]))
-        return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
+        pos = F.col(_position_column(c))
+        return F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
 
     def present(c: str) -> Column:
-        return F.array_contains(F.col("header"), F.lit(_NORMALIZED[c]))
+        return F.col(_position_column(c)) > 0
 
     texts = {c: field(c) for c in SHEET_COLUMNS}
     number_ok = []

@@ -30,6 +30,8 @@ SEGMENTS = "_segments"
 class Publication:
     version: int
     tables: dict[str, list[str]] = field(default_factory=dict)
+    # Small facts about the tables kept with them, e.g. the next free key.
+    meta: dict = field(default_factory=dict)
 
 
 class TableStore:
@@ -60,7 +62,9 @@ class TableStore:
         finally:
             stream.close()
         body = json.loads(text)
-        return Publication(latest, {k: list(v) for k, v in body["tables"].items()})
+        return Publication(
+            latest, {k: list(v) for k, v in body["tables"].items()}, dict(body.get("meta", {}))
+        )
 
     def has(self, table: str) -> bool:
         return table in self.current().tables
@@ -107,12 +111,14 @@ class TableStore:
         replace: dict[str, list[str]] | None = None,
         append: dict[str, list[str]] | None = None,
         expected_version: int | None = None,
+        meta: dict | None = None,
     ) -> Publication:
         """Make one new publication from the current one.
 
         `replace` swaps a table's segment list, `append` extends it (a segment
         already listed is not listed twice, so replaying a publish of the same
-        segments changes nothing). Raises if
+        segments changes nothing). `meta` entries replace those of the same
+        name. Raises if
         another publication appeared since `expected_version` (one writer at
         a time is assumed; this only detects a second one).
         """
@@ -127,8 +133,12 @@ class TableStore:
         for name, paths in (append or {}).items():
             listed = tables.get(name, [])
             tables[name] = listed + [p for p in paths if p not in listed]
+        merged_meta = dict(pub.meta)
+        merged_meta.update(meta or {})
         new_version = pub.version + 1
-        body = json.dumps({"version": new_version, "tables": tables}, sort_keys=True)
+        body = json.dumps(
+            {"version": new_version, "tables": tables, "meta": merged_meta}, sort_keys=True, default=str
+        )
         mdir = f"{self.root}/{MANIFESTS}"
         self._fs.mkdirs(self._Path(mdir))
         tmp = self._Path(f"{mdir}/.{new_version:010d}.{uuid.uuid4().hex}.tmp")
@@ -140,4 +150,4 @@ class TableStore:
             out.close()
         if self._fs.exists(final) or not self._fs.rename(tmp, final):
             raise RuntimeError(f"could not publish version {new_version} under {self.root}")
-        return Publication(new_version, tables)
+        return Publication(new_version, tables, merged_meta)

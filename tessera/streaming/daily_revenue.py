@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from tessera.plans import incremental as inc
 from tessera.sources.store import TableStore
-from tessera.streaming.source import delivery_stream, run_until_drained
+from tessera.streaming.source import FILES_PER_TRIGGER, delivery_stream, run_until_drained
 
 LATENESS_DAYS = 7
 ARRIVALS = "arrival_max_purchase"
@@ -100,7 +100,7 @@ def run_daily_revenue_stream(
     landing_dir: str,
     store_root: str,
     checkpoint_location: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> TableStore:
     store = TableStore(spark, store_root)
 

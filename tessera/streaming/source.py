@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.schemas import EXTRACT_LINES_SCHEMA
 
 
-def delivery_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
+# Delivery files taken into one micro-batch at most; a backlog is worked off
+# in batches of this many files, each applied in arrival order.
+FILES_PER_TRIGGER = 32
+
+
+def delivery_stream(
+    spark: SparkSession, landing_dir: str, files_per_trigger: int = FILES_PER_TRIGGER
+) -> DataFrame:
     """Lines of arriving delivery files; one delivery per file, oldest first."""
     return (
         spark.readStream.schema(EXTRACT_LINES_SCHEMA)

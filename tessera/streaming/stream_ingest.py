@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.schemas import LANDED_SCHEMA, QUARANTINE_SCHEMA
 from tessera.sources.extract import parse_deliveries
 from tessera.sources.store import TableStore
-from tessera.streaming.source import delivery_stream, run_until_drained
+from tessera.streaming.source import FILES_PER_TRIGGER, delivery_stream, run_until_drained
 
 STAGING = "staging"
 QUARANTINE = "quarantine"
@@ -44,7 +44,7 @@ def run_bronze_stream(
     landing_dir: str,
     store_root: str,
     checkpoint_location: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> TableStore:
     """Land every delivery file available now; resumable from its checkpoint."""
     store = TableStore(spark, store_root)

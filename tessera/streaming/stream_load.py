@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.plans import incremental as inc
 from tessera.plans.warehouse import PUBLISHED_NAMES
 from tessera.sources.store import TableStore
-from tessera.streaming.source import delivery_stream, run_until_drained
+from tessera.streaming.source import FILES_PER_TRIGGER, delivery_stream, run_until_drained
 
 
 def run_incremental_stream(
@@ -22,7 +22,7 @@ def run_incremental_stream(
     landing_dir: str,
     store: TableStore,
     checkpoint_location: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_TRIGGER,
     names: dict[str, str] = PUBLISHED_NAMES,
 ) -> TableStore:
     """Apply every delivery file available now to the warehouse in `store`."""
