@@ -21,7 +21,9 @@ from tessera.operators.checks import foreign_key_orphans, null_counts
 from tessera.operators.clean import silver_clean
 from tessera.operators.dimensions import LoadConflict, build_dimension
 from tessera.operators.facts import build_fact
-from tessera.plans.warehouse import ENTITY, GOLD_LABELS, GOLD_NAMES, ROLES, SCHEMAS, read_store, required
+from tessera.plans.warehouse import (
+    ENTITY, FK_ROLES, GOLD_LABELS, GOLD_NAMES, ROLES, SCHEMAS, read_store, required,
+)
 from tessera.schemas import SHEET_COLUMNS, SILVER_SCHEMA
 from tessera.sources.store import TableStore
 
@@ -53,21 +55,13 @@ def _check_gold(gold_paths: dict[str, str], store: TableStore) -> None:
     bad = nulls.limit(5).collect()
     if bad:
         raise CheckFailed(f"required columns hold NULL: {[r.asDict() for r in bad]}")
-    roles = [
-        (name, fk, tables[dim], pk)
-        for name, fk, dim, pk in [
-            ("location", "location_id", "location", "location_id"),
-            ("customer", "customer_id", "customer", "customer_id"),
-            ("product", "product_id", "product", "product_id"),
-            ("employee", "employee_id", "employee", "employee_id"),
-            ("purchase_date", "purchase_date_id", "calendar", "date_id"),
-            ("ship_date", "ship_date_id", "calendar", "date_id"),
-        ]
-    ]
+    roles = [(name, fk, tables[dim], pk) for name, fk, dim, pk in FK_ROLES]
     orphans = foreign_key_orphans(tables["fact"], roles).filter("orphans > 0").collect()
     if orphans:
         raise CheckFailed(f"fact keys name no member: {[r.asDict() for r in orphans]}")
-    # Surrogate keys are dense by construction; confirm 1..n without a shuffle.
+    # Surrogate keys are dense 1..n by construction; confirm it cheaply. The
+    # dimensions also get a distinct count; the fact, the one large table,
+    # only its count and range (its keys come from one dense assignment).
     for role in ROLES:
         key = SCHEMAS[role].fields[0].name
         if role == "calendar":
@@ -129,11 +123,18 @@ def refresh_from_sheet(
     return store
 
 
-__all__ = [
-    "CheckFailed",
-    "LoadConflict",
-    "gold_counts",
-    "gold_full_refresh",
-    "refresh_from_sheet",
-    "silver_reload",
-]
+def ensure_tables(store: TableStore) -> None:
+    """Create Silver and the six Gold tables, empty, where missing; data stays."""
+    current = store.current().tables
+    missing = {name: [] for name in [SILVER, *GOLD_NAMES.values()] if name not in current}
+    if missing:
+        store.publish(replace=missing)
+
+
+def gold_clear(store: TableStore) -> None:
+    """Empty the fact and the five dimensions in one publication.
+
+    The segments stay on disk (nothing is deleted); they are just no longer
+    published. Keys restart at 1 with the next full refresh.
+    """
+    store.publish(replace={name: [] for name in GOLD_NAMES.values()})
