@@ -59,19 +59,28 @@ def _check_gold(gold_paths: dict[str, str], store: TableStore) -> None:
     orphans = foreign_key_orphans(tables["fact"], roles).filter("orphans > 0").collect()
     if orphans:
         raise CheckFailed(f"fact keys name no member: {[r.asDict() for r in orphans]}")
-    # Surrogate keys are dense 1..n by construction; confirm it cheaply. The
-    # dimensions also get a distinct count; the fact, the one large table,
-    # only its count and range (its keys come from one dense assignment).
-    for role in ROLES:
-        key = SCHEMAS[role].fields[0].name
-        if role == "calendar":
-            continue
-        row = tables[role].agg(
-            F.count(F.lit(1)).alias("n"), F.min(key).alias("lo"), F.max(key).alias("hi"),
-            F.count_distinct(key).alias("d") if role != "fact" else F.lit(None).alias("d"),
-        ).first()
-        if row["n"] and (row["lo"] != 1 or row["hi"] != row["n"] or (row["d"] is not None and row["d"] != row["n"])):
-            raise CheckFailed(f"{GOLD_NAMES[role]}: surrogate keys are not 1..n")
+    # Surrogate keys are dense 1..n by construction; confirm it cheaply in
+    # one job. The dimensions also get a distinct count; the fact, the one
+    # large table, only its count and range (its keys come from one dense
+    # assignment).
+    ranges = reduce(
+        lambda x, y: x.unionByName(y),
+        [
+            tables[role].agg(
+                F.lit(role).alias("role"),
+                F.count(F.lit(1)).alias("n"),
+                F.min(SCHEMAS[role].fields[0].name).cast("long").alias("lo"),
+                F.max(SCHEMAS[role].fields[0].name).cast("long").alias("hi"),
+                (F.count_distinct(SCHEMAS[role].fields[0].name) if role != "fact" else F.count(F.lit(1)))
+                .alias("d"),
+            )
+            for role in ROLES
+            if role != "calendar"
+        ],
+    )
+    for row in ranges.collect():
+        if row["n"] and (row["lo"] != 1 or row["hi"] != row["n"] or row["d"] != row["n"]):
+            raise CheckFailed(f"{GOLD_NAMES[row['role']]}: surrogate keys are not 1..n")
 
 
 def gold_full_refresh(silver: DataFrame, store: TableStore, silver_is_stable: bool = True) -> DataFrame:

@@ -116,8 +116,12 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
     joined = data.join(headers, ["file_name", "received_at"], "left")
     fields = F.when(well_formed(F.col("line")), split_fields(F.col("line")))
     positions = [_position_column(c) for c in SHEET_COLUMNS]
+    # The split is produced by a one-row generator: a later filter on the
+    # parsed columns cannot be pushed below a generator, so it cannot copy
+    # the split into each of its thirty-odd uses; it runs once per line.
     staged = joined.select(
-        "file_name", "received_at", "line_no", "line", "_width", *positions, fields.alias("fields")
+        "file_name", "received_at", "line_no", "line", "_width", *positions,
+        F.inline(F.array(F.struct(fields.alias("fields")))),
     )
     shape_ok = (
         F.col("_width").isNotNull()
