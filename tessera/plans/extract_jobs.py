@@ -254,3 +254,21 @@ def extract_load_resume(spark: SparkSession, source_dir: str, chunk: int | None
     inc.ensure_published(store, published_paths(source_dir))
     pub = inc.load_deliveries(store, read_extract_lines(spark, source_dir), chunk=chunk)
     return store.read(inc.LOAD_RECORD, inc.RECORD_SCHEMA, pub)
+
+
+def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late each delivery's valid sales arrive after their purchase day.
+
+    Per delivery: valid rows, rows arriving more than 7 and more than 30
+    days after purchase (the lag is the arrival day minus the purchase
+    day), and the largest lag. This is what the daily revenue stream's
+    seven-day lateness bound has to be judged against.
+    """
+    valid = inc.silver_rows(_classified(spark, source_dir))
+    lag = F.datediff(F.to_date("received_at"), F.col("purchase_date"))
+    return valid.groupBy(F.col("source_file").alias("file_name"), "received_at").agg(
+        F.count(F.lit(1)).alias("valid_rows"),
+        F.count_if(lag > 7).alias("later_than_7_days"),
+        F.count_if(lag > 30).alias("later_than_30_days"),
+        F.max(lag).alias("max_lag_days"),
+    )

@@ -90,3 +90,12 @@ def test_redelivered_files(spark):
     folder = lines_dir(spark, rows)
     got = {r["file_name"]: (r["deliveries"], r["identical"]) for r in extract_jobs.redelivered_files(spark, folder).collect()}
     assert got == {"e.csv": (2, True), "f.csv": (2, False)}
+
+
+def test_late_arrival_profile(spark):
+    received = dt.datetime(2024, 4, 20, 9, 0)
+    lines = [sale(purchase="2024-04-19 00:00:00."), sale(purchase="2024-04-10 00:00:00."),
+             sale(purchase="2024-03-01 00:00:00."), sale(purchase="31/05/2024")]
+    folder = lines_dir(spark, delivery("h.csv", received, HEADER, lines, 1))
+    row = extract_jobs.late_arrival_profile(spark, folder).collect()[0]
+    assert (row["valid_rows"], row["later_than_7_days"], row["later_than_30_days"], row["max_lag_days"]) == (3, 2, 1, 50)
