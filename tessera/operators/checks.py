@@ -104,3 +104,27 @@ def folded_key_collisions(location: DataFrame) -> DataFrame:
         .filter("members > 1")
         .select(*key, F.col("members").cast("long"), "first_id", "last_id")
     )
+
+
+def repeated_rows(df: DataFrame, key: str) -> DataFrame:
+    """Groups of rows equal in every column but `key`: the values, copies, first and last key.
+
+    Candidates are found by a hash of the values (only the hash is
+    shuffled); the exact grouping runs on the candidate rows alone.
+    """
+    values = [c for c in df.columns if c != key]
+    digest = F.xxhash64(*[F.col(c) for c in values]).alias("_h")
+    candidates = (
+        df.select(digest).groupBy("_h").count().filter("count > 1").select("_h")
+    )
+    suspects = df.withColumn("_h", digest).join(candidates, "_h", "left_semi").drop("_h")
+    return (
+        suspects.groupBy(*values)
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.min(key).alias(f"first_{key}"),
+            F.max(key).alias(f"last_{key}"),
+        )
+        .filter("copies > 1")
+        .select(*values, F.col("copies").cast("long"), f"first_{key}", f"last_{key}")
+    )

@@ -27,6 +27,7 @@ from tessera.sources.tables import content_stamp, read_extract_lines, table_path
 
 
 def _classified(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every delivered line, parsed and judged (see `incremental.classify_lines`)."""
     return inc.classify_lines(read_extract_lines(spark, source_dir))
 
 
@@ -140,8 +141,12 @@ def merge_ignored_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     discarded; the list is for review. Compared exactly, NULLs equal.
     """
     valid = inc.silver_rows(_classified(spark, source_dir))
+    contacts = valid.select("customer_contact_number").distinct()
+    published = read_published(spark, source_dir).customer.join(
+        contacts, "customer_contact_number", "left_semi"
+    )
     known = (
-        read_published(spark, source_dir).customer.groupBy("customer_contact_number")
+        published.groupBy("customer_contact_number")
         .agg(F.min_by(F.struct("customer_name", "customer_surname", "customer_email_address"),
                       F.col("customer_id")).alias("k"))
         .select(

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import calendar_attributes
 from tessera.operators import checks, reports
 from tessera.plans.warehouse import PUBLISHED_NAMES, ROLES, UNIQUE_KEYS, read_published, required
-from tessera.schemas import FACT_COLUMNS
 
 
 def revenue_by_continent(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,22 +81,15 @@ def folded_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_fact_batches(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sales loaded twice: equal in every column except sale_id.
+    """Sales loaded more than once: equal in every column except sale_id.
 
-    Grouping treats two NULLs as equal, as GROUP BY does.
+    Two passes keep the shuffle small on a large fact: first only a 64-bit
+    hash of the fifteen values is counted (partial aggregation map-side),
+    then just the rows whose hash repeats are grouped on the real values,
+    so a hash collision can never merge different sales. Grouping treats
+    two NULLs as equal, as GROUP BY does.
     """
-    fact = read_published(spark, source_dir).fact
-    values = [c for c in FACT_COLUMNS if c != "sale_id"]
-    return (
-        fact.groupBy(*values)
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.min("sale_id").alias("first_sale_id"),
-            F.max("sale_id").alias("last_sale_id"),
-        )
-        .filter("copies > 1")
-        .select(*values, F.col("copies").cast("long"), "first_sale_id", "last_sale_id")
-    )
+    return checks.repeated_rows(read_published(spark, source_dir).fact, "sale_id")
 
 
 def calendar_gaps(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -156,3 +156,21 @@ def test_stop_and_restart_equals_one_run(spark):
     assert record(resumed) == record(whole)
     for role in ["location", "customer", "product", "employee", "calendar", "fact"]:
         assert content(resumed, role) == content(whole, role)
+
+
+def test_ignored_customer_changes_are_listed(spark):
+    from extract_fixture import lines_frame as frame
+    from tessera.plans import extract_jobs
+
+    source = published_warehouse(spark)
+    b1, b2, _ = batches()
+    frame(spark, b1 + b2).coalesce(1).write.parquet(f"{source}/extract_lines.parquet")
+    got = [r.asDict() for r in extract_jobs.merge_ignored_changes(spark, source).collect()]
+    assert got == [{
+        "customer_contact_number": "0700 1", "known_name": "Ann", "known_surname": "Lee",
+        "known_email": "ann@example.com", "new_name": "Ann", "new_surname": "Lee",
+        "new_email": "moved@example.com", "row_count": 1,
+    }]
+    merged = extract_jobs.merge_dim_customer(spark, source)
+    emails = {r["customer_contact_number"]: r["customer_email_address"] for r in merged.collect()}
+    assert emails["0700 1"] == "ann@example.com" and set(emails) == {"0700 1", "0700 2", "0700 3"}
