@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tessera.operators import calendar as cal
 from tessera.operators.checks import foreign_key_orphans, null_counts
 from tessera.operators.clean import silver_clean
-from tessera.operators.dimensions import LoadConflict, build_dimension
+from tessera.operators.dimensions import build_dimension
 from tessera.operators.facts import build_fact
 from tessera.plans.warehouse import (
     ENTITY, FK_ROLES, GOLD_LABELS, GOLD_NAMES, ROLES, SCHEMAS, read_store, required,

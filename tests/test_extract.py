@@ -99,3 +99,75 @@ def test_late_arrival_profile(spark):
     folder = lines_dir(spark, delivery("h.csv", received, HEADER, lines, 1))
     row = extract_jobs.late_arrival_profile(spark, folder).collect()[0]
     assert (row["valid_rows"], row["later_than_7_days"], row["later_than_30_days"], row["max_lag_days"]) == (3, 2, 1, 50)
+
+
+def brute_force_landing(rows):
+    """Land lines with Python's csv module and plain decimal rules (the slow twin)."""
+    import csv
+    import re
+
+    from tessera.schemas import DECIMAL_COLUMNS, INT_COLUMNS, SHEET_COLUMNS
+
+    norm = {c.replace("_", ""): c for c in SHEET_COLUMNS}
+
+    def split(text):
+        try:
+            out = next(csv.reader([text], strict=True))
+        except (csv.Error, StopIteration):
+            return None
+        return out
+
+    heads = {}
+    for line_id, name, no, text, rec in rows:
+        if no == 1:
+            fields = split(text[:-1] if text.endswith("\r") else text)
+            heads[(name, rec)] = None if fields is None else [norm.get(f.replace(" ", "").replace("_", "").lower()) for f in fields]
+    landed = {}
+    for line_id, name, no, text, rec in rows:
+        if no == 1:
+            continue
+        text = text[:-1] if text.endswith("\r") else text
+        head = heads.get((name, rec))
+        fields = split(text)
+        if head is None or fields is None or len(fields) != len(head) or ('"' in text and not _strict_quotes(text)):
+            continue
+        values = {c: (v if v != "" else None) for c, v in zip(head, fields) if c}
+        ok = True
+        for c in INT_COLUMNS:
+            v = values.get(c)
+            if v is not None and not (re.fullmatch(r"-?[0-9]+", v) and -2**31 <= int(v) < 2**31):
+                ok = False
+        for c in DECIMAL_COLUMNS:
+            v = values.get(c)
+            if v is not None and not (re.fullmatch(r"-?[0-9]+(\.[0-9]{1,2})?", v) and abs(decimal.Decimal(v)) < 10**8):
+                ok = False
+        if ok:
+            landed[(name, rec, no)] = values
+    return landed
+
+
+def _strict_quotes(text):
+    """Quotes only as whole-field delimiters (what the landing accepts)."""
+    import re
+
+    field = r'"(?:[^"]|"")*"|(?:[^,"][^,]*)?'
+    return re.fullmatch(rf"(?:{field})(?:,(?:{field}))*", text) is not None
+
+
+def test_landing_matches_python_csv_on_the_extract_tables(spark, sf01, odd):
+    from tessera.sources.tables import read_extract_lines
+
+    for folder in (sf01, odd):
+        lines = read_extract_lines(spark, folder)
+        rows = [tuple(r) for r in lines.collect()]
+        want = brute_force_landing(rows)
+        got = {
+            (r["source_file"], r["received_at"], r["source_line"]): r.asDict()
+            for r in inc.landed_rows(inc.classify_lines(lines)).collect()
+        }
+        assert set(got) == set(want)
+        for key, values in want.items():
+            for col in ("shop_name", "customer_email_address", "purchase_date", "ship_date"):
+                assert got[key][col] == values.get(col), (key, col)
+            if values.get("sale_price") is not None:
+                assert got[key]["sale_price"] == D(values["sale_price"])
