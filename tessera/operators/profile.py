@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import is_unshipped
+from tessera.functions.dates import is_unshipped, read_day
 from tessera.functions.text import is_padded, join_key_text
 
 
@@ -114,6 +114,21 @@ def approx_cardinality(df: DataFrame, columns: list[str], rsd: float = 0.01) ->
     )
 
 
+def bad_casts(df: DataFrame, column: str, target: str) -> DataFrame:
+    """(value, rows) of non-null values of `column` that do not convert to `target`.
+
+    `target` is a Spark type name, or "date" for the date texts, which are
+    read as Silver reads them. Nothing fails; the values are listed.
+    """
+    col = F.col(column)
+    converted = read_day(col) if target == "date" else col.try_cast(target)
+    return (
+        df.filter(col.isNotNull() & converted.isNull())
+        .groupBy(col.alias("value"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
 def unshipped_tokens(df: DataFrame) -> DataFrame:
     """How unshipped sales spell their ship date, NULL included."""
     return (

@@ -80,3 +80,15 @@ def test_dense_keys_do_not_depend_on_partitioning(spark):
         assert sorted(r["k"] for r in keyed) == list(range(5, 1005))
         ordered = assign_dense_keys(df, "k", 1, order_by=["v"]).collect()
         assert all(r["k"] == r["v"] + 1 for r in ordered)
+
+
+def test_bad_casts_lists_values_without_failing(spark):
+    from tessera.operators.profile import bad_casts
+
+    df = spark.createDataFrame(
+        [("12",), ("1 299,00",), ("unknown",), ("unknown",), (None,), ("2024-02-30 00:00:00.",)], "v string"
+    )
+    assert {r["value"]: r["rows"] for r in bad_casts(df, "v", "int").collect()} == {
+        "1 299,00": 1, "unknown": 2, "2024-02-30 00:00:00.": 1}
+    dates = {r["value"] for r in bad_casts(df, "v", "date").collect()}
+    assert "2024-02-30 00:00:00." in dates and "12" in dates
