@@ -87,10 +87,5 @@ def append_rows(
     batch_col: str = "batch_order",
 ) -> DataFrame:
     """New fact rows for valid batch rows, sale ids ascending batch after batch."""
-    numbered = assign_dense_keys(
-        batch_rows,
-        "sale_id",
-        first_sale_id,
-        order_by=[batch_col, "received_at", "source_file", "source_line"],
-    )
+    numbered = assign_dense_keys(batch_rows, "sale_id", first_sale_id, group_by=batch_col)
     return fact_rows(lookup_keys(numbered, dims, unique=False))

@@ -8,10 +8,10 @@ running sum over the per-partition row counts (one row per partition, so
 its size is bounded by the partition count) turns that into a dense number.
 Rerunning a lost task reads the same fixed input and gives the same keys.
 
-When keys must grow with an ordering (new members of later batches above
-those of earlier ones), the input is first range-partitioned and sorted on
-that ordering; the range boundaries split a hot value over many tasks when
-the ordering ends in a fine-grained tiebreaker.
+When keys must grow with a group order (new members of later batches above
+those of earlier ones), every partition is sorted on the group before the
+input is fixed, and the running sum runs over (group, partition) counts; a
+hot group stays spread over all the partitions it already occupies.
 """
 
 from __future__ import annotations
@@ -29,20 +29,21 @@ def assign_dense_keys(
     df: DataFrame,
     key_name: str,
     start: int = 1,
-    order_by: list[str | Column] | None = None,
+    group_by: str | None = None,
     stable: bool = False,
-    partitions: int | None = None,
 ) -> DataFrame:
     """Add `key_name` numbering the rows start, start+1, ... once each.
 
-    `order_by`, if given, makes keys ascend with it. `stable=True` declares
-    that the input already replays identically (an unshuffled scan of
-    immutable files), so no checkpoint is taken.
+    With `group_by` (an orderable column, such as a batch number), all keys
+    of a smaller group value come before those of a larger one. Each
+    partition is sorted on it before the input is fixed, so a group's rows
+    sit together inside every partition, and the offsets are counted per
+    (group, partition); no shuffle of the data is needed. `stable=True`
+    declares that the input already replays identically (an unshuffled
+    scan of immutable files) and is only valid without `group_by`.
     """
-    spark = df.sparkSession
-    if order_by:
-        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    if group_by is not None:
+        df = df.sortWithinPartitions(group_by)
         stable = False
     if not stable:
         df = df.checkpoint(eager=True)
@@ -50,16 +51,19 @@ def assign_dense_keys(
     tagged = tagged.withColumn("_pid", F.shiftright(F.col("_mid"), _ROW_BITS)).withColumn(
         "_idx", F.col("_mid").bitwiseAND(F.lit(_ROW_MASK))
     )
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    part = ["_pid"] if group_by is None else [group_by, "_pid"]
+    counts = tagged.groupBy(*part).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first")
+    )
+    earlier = Window.orderBy(*part).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_before"),
-    ).fillna(0, subset=["_before"])
-    num_parts = df.rdd.getNumPartitions()
-    if num_parts <= _BROADCAST_OFFSETS_MAX:
+        *part, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    groups_bound = df.rdd.getNumPartitions()
+    if group_by is None and groups_bound <= _BROADCAST_OFFSETS_MAX:
         offsets = F.broadcast(offsets)
-    keyed = tagged.join(offsets, "_pid", "inner").withColumn(
-        key_name, (F.lit(int(start)) + F.col("_before") + F.col("_idx")).cast("long")
+    keyed = tagged.join(offsets, part, "inner").withColumn(
+        key_name,
+        (F.lit(int(start)) + F.col("_before") + F.col("_idx") - F.col("_first")).cast("long"),
     )
-    return keyed.drop("_mid", "_pid", "_idx", "_before")
+    return keyed.drop("_mid", "_pid", "_idx", "_before", "_first")

@@ -66,7 +66,5 @@ def first_conflict_batch(dim: Dimension, unseen: DataFrame) -> int | None:
 
 def keyed_new_members(dim: Dimension, unseen: DataFrame, start: int) -> DataFrame:
     """Surrogate keys from `start`, ascending with the batch order."""
-    tiebreak = F.xxhash64(*dim.identity).alias("_tb")
-    ordered = unseen.withColumn("_tb", tiebreak)
-    keyed = assign_dense_keys(ordered, dim.key, start, order_by=[BATCH, "_tb"])
+    keyed = assign_dense_keys(unseen, dim.key, start, group_by=BATCH)
     return keyed.select(*dim.columns, BATCH)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from fixture import five_rows, sheet_dir
 from tessera.operators.keys import assign_dense_keys
 from tessera.plans.full_refresh import SILVER, ensure_tables, gold_clear, gold_full_refresh, silver_reload
@@ -78,8 +80,13 @@ def test_dense_keys_do_not_depend_on_partitioning(spark):
         df = spark.range(0, 1000, numPartitions=parts).withColumnRenamed("id", "v")
         keyed = assign_dense_keys(df, "k", 5).collect()
         assert sorted(r["k"] for r in keyed) == list(range(5, 1005))
-        ordered = assign_dense_keys(df, "k", 1, order_by=["v"]).collect()
-        assert all(r["k"] == r["v"] + 1 for r in ordered)
+        grouped = assign_dense_keys(df.withColumn("g", (F.col("v") * 7) % 5), "k", 1, group_by="g").collect()
+        assert sorted(r["k"] for r in grouped) == list(range(1, 1001))
+        top = {}
+        for r in grouped:
+            top[r["g"]] = (min(top.get(r["g"], (10**9, 0))[0], r["k"]), max(top.get(r["g"], (0, 0))[1], r["k"]))
+        spans = [top[g] for g in sorted(top)]
+        assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))  # a later group's keys are all larger
 
 
 def test_bad_casts_lists_values_without_failing(spark):
