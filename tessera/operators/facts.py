@@ -72,8 +72,8 @@ def fact_rows(sales_with_keys: DataFrame) -> DataFrame:
 def build_fact(silver: DataFrame, dims: dict[str, DataFrame], stable: bool = False) -> DataFrame:
     """One fact row per Silver sale with a purchase date; sale_id 1..n.
 
-    `stable=True` declares that `silver` is an unshuffled scan of an
-    immutable segment, so sale ids are assigned on it without a checkpoint.
+    `stable=True` declares that `silver` already replays with fixed
+    partitions (a checkpoint), so sale ids are assigned without another.
     """
     dated = silver.filter(F.col("purchase_date").isNotNull())
     numbered = assign_dense_keys(dated, "sale_id", 1, stable=stable)

@@ -2,7 +2,7 @@
 
 A global `row_number()` sends every row to one task, and
 `monotonically_increasing_id()` is sparse. Instead the input is fixed in
-place (a checkpoint, or a scan of an immutable Parquet segment), each row
+place (a reliable checkpoint in the shared checkpoint folder), each row
 takes its partition's id and its position inside the partition, and a
 running sum over the per-partition row counts (one row per partition, so
 its size is bounded by the partition count) turns that into a dense number.
@@ -39,8 +39,8 @@ def assign_dense_keys(
     partition is sorted on it before the input is fixed, so a group's rows
     sit together inside every partition, and the offsets are counted per
     (group, partition); no shuffle of the data is needed. `stable=True`
-    declares that the input already replays identically (an unshuffled
-    scan of immutable files) and is only valid without `group_by`.
+    declares that the input already replays with the same partitions (it
+    is itself a checkpoint) and is only valid without `group_by`.
     """
     if group_by is not None:
         df = df.sortWithinPartitions(group_by)

@@ -83,11 +83,15 @@ def _check_gold(gold_paths: dict[str, str], store: TableStore) -> None:
             raise CheckFailed(f"{GOLD_NAMES[row['role']]}: surrogate keys are not 1..n")
 
 
-def gold_full_refresh(silver: DataFrame, store: TableStore, silver_is_stable: bool = True) -> DataFrame:
+def gold_full_refresh(silver: DataFrame, store: TableStore, silver_is_stable: bool = False) -> DataFrame:
     """Rebuild all six Gold tables from Silver and publish them together.
 
-    `silver` should be the published Silver scan (immutable files), which
-    lets sale ids be assigned without an extra checkpoint of the fact.
+    Sale ids are assigned on a checkpoint of the dated Silver rows. A plain
+    rescan of Silver files is not used by default: Spark sizes file splits
+    by the cluster's current core count when the input is small relative
+    to the cluster, so executors lost or added between the counting and the
+    numbering jobs could change the partitioning. `silver_is_stable=True`
+    skips the checkpoint where the split sizes are pinned.
     Returns (check_name, total_rows, null_ship_date_id) read back from the
     new publication.
     """
