@@ -48,6 +48,9 @@ class Page(HTMLParser):
         self.text: list[str] = []
         self.linked = 0
 
+    def updatepos(self, i: int, j: int) -> int:
+        return j  # line numbers aren't needed
+
     def dropped(self) -> bool:
         return bool(self.open) and self.open[-1][2]
 
