@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.shared import written
+from tessera.llm.shared import may_hold, presence, written
 from tessera.llm.words import hashed_words, shingles, word_bytes
 from tessera.sources.tables import read_table
 
@@ -26,7 +26,6 @@ WINDOW = SPAN - GRAM + 1
 # ASCII characters that separate words: all but digits and letters.
 SEPARATORS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-FILTER_BITS = 24
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -70,25 +69,6 @@ def item_fingerprints(items: DataFrame) -> DataFrame:
     return items.select("_item", "text").mapInArrow(run, "_item long, n_words long, fingerprint long")
 
 
-def presence(prints: DataFrame) -> np.ndarray:
-    """A bit for each value that the fingerprints' low bits take: two megabytes, whatever the benchmark's size."""
-    low = F.col("fingerprint").bitwiseAND((1 << FILTER_BITS) - 1)
-    bits = np.zeros(1 << FILTER_BITS >> 3, dtype=np.uint8)
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = np.zeros((256, len(bits) // 256), dtype=np.uint8)
-        for batch in batches:
-            at = batch.column("low").to_numpy()
-            np.bitwise_or.at(own.reshape(-1), at >> 3, np.left_shift(1, at & 7).astype(np.uint8))
-        used = np.flatnonzero(own.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([own[i].tobytes() for i in used], pa.binary())], ["part", "bits"])
-
-    parts = prints.select(low.alias("low")).distinct().repartition(4, F.shiftright("low", FILTER_BITS - 8)).mapInArrow(gather, "part long, bits binary")
-    for part, own in parts.collect():
-        bits.reshape(256, -1)[part] |= np.frombuffer(own, dtype=np.uint8)
-    return bits
-
-
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document: id, n_words, n_hit and the item_ids found in it.
 
@@ -100,20 +80,18 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = written(benchmark.select("item_id", "text").withColumn("_item", F.monotonically_increasing_id()), "items")
     prints = item_fingerprints(items)
-    sent = documents.sparkSession.sparkContext.broadcast(presence(prints))
+    sent = documents.sparkSession.sparkContext.broadcast(presence(prints, "fingerprint"))
     short = sorted(r.n_words for r in prints.where(F.col("n_words") < SPAN).select("n_words").distinct().collect())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inside, bits = word_bytes(SEPARATORS), sent.value
-        mask = np.uint64((1 << FILTER_BITS) - 1)
         for batch in batches:
             counts, kept = np.zeros(batch.num_rows, dtype=np.int64), [[]] * batch.num_rows
             for first, ends, hashes in hashed_words(batch.column("text"), inside):
                 counts[first : first + len(ends) - 1] = np.diff(ends)
                 for i in range(len(ends) - 1):
                     own = fingerprints(hashes[ends[i] : ends[i + 1]], short)
-                    low = (own & mask).astype(np.int64)
-                    own = own[(bits[low >> 3] >> (low & 7).astype(np.uint8) & 1).astype(bool)]
+                    own = own[may_hold(bits, own)]
                     if len(own):
                         kept[first + i] = own.view(np.int64)
             texts = pa.array([t.as_py() if len(k) else None for t, k in zip(batch.column("text"), kept, strict=True)], pa.string())

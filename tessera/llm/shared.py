@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import work_root
 
+FILTER_BITS = 24
+
 
 def written(df: DataFrame, label: str) -> DataFrame:
     """The rows of `df` as a Parquet table in the cluster's shared checkpoint folder.
@@ -44,3 +50,32 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str, spread: Column, size: s
     )
     found = F.coalesce("_hot", "_cold")
     return seen.select(*rows.columns, *[found[c].alias(c) for c in values])
+
+
+def presence(keys: DataFrame, column: str) -> np.ndarray:
+    """A bit for each value that the low bits of a long column take, to pass over keys that can't occur.
+
+    Two megabytes, whatever the number of keys: more keys only let more of
+    the others through.
+    """
+    bits = np.zeros((256, 1 << FILTER_BITS >> 11), dtype=np.uint8)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros(bits.shape, dtype=np.uint8)
+        for batch in batches:
+            at = batch.column("low").to_numpy()
+            np.bitwise_or.at(own.reshape(-1), at >> 3, np.left_shift(1, at & 7).astype(np.uint8))
+        used = np.flatnonzero(own.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([own[i].tobytes() for i in used], pa.binary())], ["part", "bits"])
+
+    low = F.col(column).bitwiseAND((1 << FILTER_BITS) - 1)
+    parts = keys.select(low.alias("low")).distinct().repartition(4, F.shiftright("low", FILTER_BITS - 8)).mapInArrow(gather, "part long, bits binary")
+    for part, own in parts.collect():
+        bits[part] |= np.frombuffer(own, dtype=np.uint8)
+    return bits.reshape(-1)
+
+
+def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which of the keys (unsigned, as in `presence`) may have been among the gathered ones."""
+    low = (keys & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+    return (bits[low >> 3] >> (low & 7).astype(np.uint8) & 1).astype(bool)
