@@ -34,12 +34,6 @@ SKETCH = 512  # bits
 CELL = 4096  # rows of a bucket that are compared at once
 
 
-def shingle_set(hashes: np.ndarray) -> np.ndarray:
-    """Sorted distinct shingles; the whole sequence for fewer words."""
-    n = min(WORDS, len(hashes))
-    return np.unique(shingles(hashes, n) + np.uint64(n)) if n else np.empty(0, np.uint64)
-
-
 def most_apart(sizes: int | np.ndarray) -> int | np.ndarray:
     """How many shingles may lie in one set only, for sets with so many in sum."""
     return (100 - ALIKE) * sizes // (100 + ALIKE)
@@ -108,11 +102,17 @@ def sketch(members: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
-def sets_of(texts: pa.StringArray) -> Iterator[tuple[int, np.ndarray]]:
-    inside = word_bytes(WHITE_SPACE)
-    for first, ends, hashes in hashed_words(texts, inside):
-        for i in range(len(ends) - 1):
-            yield first + i, shingle_set(hashes[ends[i] : ends[i + 1]])
+def sets_of(texts: pa.StringArray) -> Iterator[np.ndarray]:
+    """Each text's sorted distinct shingles; the whole sequence as one for fewer words."""
+    for _, ends, hashes in hashed_words(texts, word_bytes(WHITE_SPACE)):
+        full = shingles(hashes, WORDS) + np.uint64(WORDS)
+        for start, end in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
+            n = end - start
+            if n < WORDS:
+                yield shingles(hashes[start:end], n) + np.uint64(n) if n else hashes[:0]
+                continue
+            own = np.sort(full[start : end - WORDS + 1])
+            yield own[np.append(True, own[1:] != own[:-1])]
 
 
 def set_names(documents: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def set_names(documents: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(s), name_of(s) if len(s) else None) for _, s in sets_of(batch.column("text"))]
+            found = [(len(s), name_of(s) if len(s) else None) for s in sets_of(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.int64())], ["id", "n_shingles", "node"])
 
     kind = documents.schema["id"].dataType.simpleString()
@@ -134,7 +134,7 @@ def index_rows(documents: DataFrame) -> DataFrame:
         seen: set[int] = set()
         for batch in batches:
             parts, nodes, held = [], [], 0
-            for _, members in sets_of(batch.column("text")):
+            for members in sets_of(batch.column("text")):
                 if (name := name_of(members)) in seen:
                     continue
                 seen.add(name)
@@ -194,7 +194,7 @@ def sets_that_met(documents: DataFrame, met: DataFrame) -> DataFrame:
         seen: set[int] = set()
         for batch in batches:
             found = []
-            for _, members in sets_of(batch.column("text")):
+            for members in sets_of(batch.column("text")):
                 name = name_of(members)
                 if name not in seen and may_hold(bits.value, np.array([name], dtype=np.int64).view(np.uint64))[0]:
                     seen.add(name)
@@ -296,7 +296,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
     voted = met.where("node <> first").groupBy("node", "first").count().groupBy("node").agg(F.max_by("first", F.struct("count", "first")).alias("first"))
     links = alike(voted.select(F.col("first").alias("a"), F.col("node").alias("b")), sets)
     labels = written(components(links), "labels")
-    for nearest in (True, True, False):
+    for nearest in (True, False):
         pairs = open_pairs(met, sets, labels, nearest)
         if pairs.isEmpty():
             break
