@@ -9,6 +9,11 @@ the trees have not seen turns their margin into a probability.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -19,21 +24,21 @@ from pyspark.sql import functions as F
 from tessera.llm.shared import written
 from tessera.sources.tables import read_table
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
-SECOND_PERSON = ("you", "your", "youre", "yourself", "u", "ur", "tu", "te", "toi", "ton", "vous", "votre", "du", "dich", "dir", "dein", "sie", "ihr", "usted", "ti", "tus")
+WORD = re.compile(r"\w+")
+SECOND_PERSON = frozenset("you your youre yourself u ur tu te toi ton vous votre du dich dir dein sie ihr usted ti tus".split())
 # Characters that stand for letters in disguised words, and those letters.
-DISGUISE, PLAIN = "013457@$!", "oieastasi"
+PLAIN = str.maketrans("013457@$!", "oieastasi")
+DISGUISED = re.compile(r"[^\W\d_]+[0-9@$!]+[^\W\d_][\w@$!]*")
+CAPITALS = bytes(range(65, 91))
+PUNCTUATION = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 STEM = 5
+NEAR = re.compile("y[^y]{0,4}s|s[^s]{0,4}y")
 FEATURES = (
     "words", "strong_count", "strong_density", "weak_count", "weak_density", "stem_count", "stem_density",
     "disguised_count", "near_second_person", "second_person_density", "capitals", "punctuation", "exclamations", "obfuscated",
 )
 
 
-def words_of(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
-
-
 def learn_lexicon(labelled: DataFrame, size: int = 400) -> dict[str, list[str]]:
     """Words and word beginnings that mark toxic texts, at most `size` of each kind.
 
@@ -41,59 +46,75 @@ def learn_lexicon(labelled: DataFrame, size: int = 400) -> dict[str, list[str]]:
     texts; weak: at least four times; stem: beginnings of words, as strong.
     A term must occur in three toxic texts or more.
     """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        having: dict[bool, Counter] = {True: Counter(), False: Counter()}
+        for batch in batches:
+            for text, label in zip(batch.column("text"), batch.column("label"), strict=True):
+                words = set(WORD.findall(text.as_py().lower()))
+                having[label.as_py() == 1].update(words | {f"{w[:STEM]}*" for w in words if len(w) > STEM})
+        for toxic, terms in having.items():
+            yield pa.RecordBatch.from_arrays([pa.array(terms.keys(), pa.string()), pa.array([toxic] * len(terms), pa.bool_()), pa.array(terms.values(), pa.int64())], ["term", "toxic", "n"])
+
     total = labelled.agg(F.sum("label"), F.count(F.lit(1))).first()
     toxic, rest = total[0] or 0, total[1] - (total[0] or 0)
-    found = F.array_distinct(words_of(F.col("text")))
-    stems = F.array_distinct(F.transform(F.filter(found, lambda w: F.length(w) > STEM), lambda w: F.substring(w, 1, STEM)))
-    tag = lambda values, kind: F.transform(values, lambda w: F.struct(F.lit(kind).alias("kind"), w.alias("term")))
+    in_kind = lambda toxic: F.sum(F.when(F.col("toxic") == toxic, F.col("n")).otherwise(0))
     counted = (
-        labelled.select("label", F.inline(F.concat(tag(found, "word"), tag(stems, "stem"))))
-        .groupBy("kind", "term").agg(F.sum("label").alias("t"), F.sum(1 - F.col("label")).alias("f"))
-        .where("t >= 3")
+        labelled.select("text", "label").mapInArrow(count, "term string, toxic boolean, n long")
+        .groupBy("term").agg(in_kind(True).alias("t"), in_kind(False).alias("f")).where("t >= 3")
         .withColumn("ratio", (F.col("t") + 0.1) / (toxic + 1) / ((F.col("f") + 0.1) / (rest + 1)))
     )
-    pick = lambda where: [r.term for r in counted.where(where).orderBy(F.desc(F.col("t") * F.log("ratio")), "term").limit(size).collect()]
+    best = written(counted.where("ratio >= 4"), "terms")
+    pick = lambda where: [r.term for r in best.where(where).orderBy(F.desc(F.col("t") * F.log("ratio")), "term").limit(size).collect()]
     return {
-        "strong": pick("kind = 'word' and ratio >= 20"),
-        "weak": pick("kind = 'word' and ratio >= 4 and ratio < 20"),
-        "stem": pick("kind = 'stem' and ratio >= 20"),
+        "strong": pick("term not like '%*' and ratio >= 20"),
+        "weak": pick("term not like '%*' and ratio < 20"),
+        "stem": [t[:-1] for t in pick("term like '%*' and ratio >= 20")],
     }
 
 
+class Marks(dict):
+    """One letter per word: strong, you, weak, stem, or none of them."""
+
+    def __init__(self, lexicon: dict[str, list[str]]):
+        super().__init__()
+        self.stems = frozenset(lexicon["stem"])
+        self.known = dict.fromkeys(lexicon["weak"], "w") | dict.fromkeys(SECOND_PERSON, "y") | dict.fromkeys(lexicon["strong"], "s")
+
+    def __missing__(self, word: str) -> str:
+        if len(self) > 200_000:
+            self.clear()
+        self[word] = mark = self.known.get(word) or ("t" if word[:STEM] in self.stems else "-")
+        return mark
+
+
+def features_of(text: str, marks: Marks) -> tuple[float, ...]:
+    """The values of FEATURES for one whole text."""
+    lower, raw = text.lower(), text.encode("utf-8", "surrogatepass")
+    line = "".join(map(marks.__getitem__, WORD.findall(lower)))
+    words, size = max(1, len(line)), max(1, len(raw))
+    disguised = DISGUISED.findall(lower)
+    strong, weak, stem, second = (line.count(c) for c in "swty")
+    return (
+        float(len(line)), float(strong), strong / words, float(weak), weak / words, float(stem), stem / words,
+        float(sum(marks[w.translate(PLAIN)] == "s" for w in disguised)), float(len(NEAR.findall(line))) if strong and second else 0.0, second / words,
+        1 - len(raw.translate(None, CAPITALS)) / size, 1 - len(raw.translate(None, PUNCTUATION)) / size, text.count("!") / size, len(disguised) / words,
+    )
+
+
 def with_features(texts: DataFrame, lexicon: dict[str, list[str]]) -> DataFrame:
     """Replace `text` by FEATURES, all doubles, of the whole text; a null text counts as empty."""
-    text = F.coalesce("text", F.lit(""))
-    terms = {k: F.lit(v) if v else F.array().cast("array<string>") for k, v in lexicon.items()}
-    second = F.lit(list(SECOND_PERSON))
-    code = lambda w: (
-        F.when(F.array_contains(terms["strong"], w), "s")
-        .when(F.array_contains(second, w), "y")
-        .when(F.array_contains(terms["weak"], w), "w")
-        .when(F.array_contains(terms["stem"], F.substring(w, 1, STEM)), "t")
-        .otherwise("-")
-    )
-    marks = F.array_join(F.transform("_words", code), "")
-    disguised = F.regexp_extract_all(F.lower("_text"), F.lit(r"[\p{L}0-9@$!]*\p{L}[0-9@$!]+\p{L}[\p{L}0-9@$!]*"), F.lit(0))
-    count = lambda pattern, of="_marks": F.regexp_count(F.col(of), F.lit(pattern)).cast("double")
-    base = (
-        texts.withColumn("_text", text).withColumn("_words", words_of(F.col("_text")))
-        .withColumn("_marks", marks).withColumn("words", F.size("_words").cast("double"))
-        .withColumn("_disguised", disguised).withColumn("_length", F.greatest(F.lit(1), F.length("_text")))
-    )
-    per_word = lambda c: c / F.greatest(F.lit(1.0), F.col("words"))
-    return base.select(
-        *[c for c in texts.columns if c != "text"],
-        "words",
-        count("s").alias("strong_count"), per_word(count("s")).alias("strong_density"),
-        count("w").alias("weak_count"), per_word(count("w")).alias("weak_density"),
-        count("t").alias("stem_count"), per_word(count("t")).alias("stem_density"),
-        F.size(F.filter("_disguised", lambda w: F.array_contains(terms["strong"], F.translate(w, DISGUISE, PLAIN)))).cast("double").alias("disguised_count"),
-        count("y[^y]{0,4}s|s[^s]{0,4}y").alias("near_second_person"), per_word(count("y")).alias("second_person_density"),
-        (count(r"\p{Lu}", "_text") / F.col("_length")).alias("capitals"),
-        (count(r"\p{P}", "_text") / F.col("_length")).alias("punctuation"),
-        (count("!", "_text") / F.col("_length")).alias("exclamations"),
-        per_word(F.size("_disguised").cast("double")).alias("obfuscated"),
-    )
+    kept = [c for c in texts.columns if c != "text"]
+    kinds = ", ".join(f"`{c}` {texts.schema[c].dataType.simpleString()}" for c in kept)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = Marks(lexicon)
+        for batch in batches:
+            rows = [features_of(t.as_py() or "", marks) for t in batch.column("text")]
+            values = [pa.array(v, pa.float64()) for v in zip(*rows, strict=True)] or [pa.array([], pa.float64())] * len(FEATURES)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *values], [*kept, *FEATURES])
+
+    return texts.select(*kept, "text").mapInArrow(run, f"{kinds}, {', '.join(f'{f} double' for f in FEATURES)}")
 
 
 class ToxicityModel:
@@ -117,7 +138,7 @@ class ToxicityModel:
         return scored.select(*[F.col("_row")[c].alias(c) for c in kept], F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("_score"))).alias("score"))
 
 
-def fit(labelled: DataFrame, max_rows: int = 100_000, rounds: int = 12, depth: int = 3) -> ToxicityModel:
+def fit(labelled: DataFrame, max_rows: int = 20_000, rounds: int = 12, depth: int = 3) -> ToxicityModel:
     """Learn from `labelled` (id, text, label 0 or 1), of which at most about `max_rows` are used.
 
     Rows are drawn by a hash of their id, so the same rows give the same
