@@ -12,8 +12,3 @@ def exact_average(total: Column, count: Column, scale: int = 6, precision: int =
     Spark's `avg` of a decimal goes through doubles; this stays decimal.
     """
     return F.round(total / count.cast("decimal(20,0)"), scale).cast(f"decimal({precision},{scale})")
-
-
-def truncated_mean(total: Column, count: Column) -> Column:
-    """sum / count truncated toward zero to an integer; NULL when count is 0."""
-    return F.when(count > 0, (total.cast("long") / count).cast("long")).cast("int")

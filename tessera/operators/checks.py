@@ -52,7 +52,7 @@ def _role_keys(fact: DataFrame, roles: list[tuple[str, str, DataFrame, str]]) ->
 
 def _dimension_keys(roles: list[tuple[str, str, DataFrame, str]]) -> DataFrame:
     parts = [
-        dim.select(F.lit(role).alias("role"), F.col(pk).cast("long").alias("fk")).distinct()
+        dim.select(F.lit(role).alias("role"), F.col(pk).cast("long").alias("fk"))
         for role, _, dim, pk in roles
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)
@@ -106,6 +106,25 @@ def folded_key_collisions(location: DataFrame) -> DataFrame:
     )
 
 
+def sales_of_collisions(location: DataFrame, fact: DataFrame) -> DataFrame:
+    """What each group of colliding shop keys sold, and how much of it a merge into the first shop would move.
+
+    Sales are summed per shop before they meet the shops, so a shop with
+    many sales is no larger than the others.
+    """
+    key = ["continent", "country_or_state", "province_or_city", "shop_name"]
+    per_shop = fact.groupBy("location_id").agg(F.count(F.lit(1)).alias("orders"), F.sum("sale_price").alias("revenue"))
+    folded = location.select("location_id", *[fold(F.col(c)).alias(c) for c in key])
+    shops = folded.join(folded_key_collisions(location).select(*key, "members", "first_id"), key)
+    moved = F.col("location_id") != F.col("first_id")
+    orders = lambda which: F.coalesce(F.sum(F.when(which, F.col("orders"))), F.lit(0)).cast("long")
+    revenue = lambda which: F.coalesce(F.sum(F.when(which, F.col("revenue"))), F.lit(0)).cast("decimal(20,2)")
+    return shops.join(per_shop, "location_id", "left").groupBy(*key, "members", "first_id").agg(
+        orders(F.lit(True)).alias("order_count"), revenue(F.lit(True)).alias("total_revenue"),
+        orders(moved).alias("moved_orders"), revenue(moved).alias("moved_revenue"),
+    )
+
+
 def repeated_rows(df: DataFrame, key: str) -> DataFrame:
     """Groups of rows equal in every column but `key`: the values, copies, first and last key.
 

@@ -17,10 +17,6 @@ from tessera.functions.dates import bad_purchase_text, bad_ship_text, read_day,
 from tessera.schemas import SHEET_COLUMNS
 
 
-class UnreadableDate(ValueError):
-    pass
-
-
 def load_stamp(ts: dt.datetime | None = None) -> Column:
     """The job's start as a zone-free timestamp literal shared by all rows."""
     ts = ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

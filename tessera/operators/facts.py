@@ -46,11 +46,15 @@ def lookup_side(dim: Dimension, dim_df: DataFrame, sales: DataFrame | None = Non
     return reduced.groupBy(*keys).agg(F.min(dim.key).alias(dim.key))
 
 
-def lookup_keys(sales: DataFrame, dims: dict[str, DataFrame], unique: bool = True) -> DataFrame:
-    """Add the four member keys; `unique=False` for dimensions that may repeat keys."""
+def lookup_keys(sales: DataFrame, dims: dict[str, DataFrame], wanted: DataFrame | None = None) -> DataFrame:
+    """Add the four member keys.
+
+    `wanted`: rows with the natural keys of `sales`, for dimensions that may
+    repeat keys; they are cut down to these.
+    """
     out = sales
     for dim in LOOKUP_ORDER:
-        side = lookup_side(dim, dims[dim.entity], None if unique else sales)
+        side = lookup_side(dim, dims[dim.entity], wanted)
         out = out.join(side, list(dim.lookup), "left")
     return out
 
@@ -76,8 +80,10 @@ def build_fact(silver: DataFrame, dims: dict[str, DataFrame], stable: bool = Fal
     partitions (a checkpoint), so sale ids are assigned without another.
     """
     dated = silver.filter(F.col("purchase_date").isNotNull())
-    numbered = assign_dense_keys(dated, "sale_id", 1, stable=stable)
-    return fact_rows(lookup_keys(numbered, dims, unique=True))
+    keys = {c for dim in LOOKUP_ORDER for c in dim.lookup}
+    used = dated.select(*[c for c in dated.columns if c in keys | {"purchase_date", "ship_date", *FACT_MEASURES}])
+    numbered = assign_dense_keys(used, "sale_id", 1, stable=stable)
+    return fact_rows(lookup_keys(numbered, dims))
 
 
 def append_rows(
@@ -88,4 +94,4 @@ def append_rows(
 ) -> DataFrame:
     """New fact rows for valid batch rows, sale ids ascending batch after batch."""
     numbered = assign_dense_keys(batch_rows, "sale_id", first_sale_id, group_by=batch_col)
-    return fact_rows(lookup_keys(numbered, dims, unique=False))
+    return fact_rows(lookup_keys(numbered, dims, wanted=batch_rows))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 _ROW_MASK = (1 << _ROW_BITS) - 1
-# Offsets tables up to this many rows (one per input partition) are broadcast.
+# Offsets tables up to this many rows (one per group and input partition) are broadcast.
 _BROADCAST_OFFSETS_MAX = 200_000
 
 
@@ -59,8 +59,10 @@ def assign_dense_keys(
     offsets = counts.select(
         *part, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    groups_bound = df.rdd.getNumPartitions()
-    if group_by is None and groups_bound <= _BROADCAST_OFFSETS_MAX:
+    if group_by is not None:
+        offsets = offsets.checkpoint(eager=True)
+    size = df.rdd.getNumPartitions() if group_by is None else offsets.count()
+    if size <= _BROADCAST_OFFSETS_MAX:
         offsets = F.broadcast(offsets)
     keyed = tagged.join(offsets, part, "inner").withColumn(
         key_name,

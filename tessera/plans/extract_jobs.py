@@ -9,7 +9,7 @@ load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import bad_purchase_text, bad_ship_text
@@ -216,8 +216,8 @@ _LOADED: dict[tuple, str] = {}
 
 def loaded_store(spark: SparkSession, source_dir: str) -> TableStore:
     """The published warehouse after every delivery, loaded once per input."""
-    path = table_path(source_dir, "extract_lines")
-    stamp = (spark.sparkContext.applicationId, path, content_stamp(spark, path))
+    paths = [table_path(source_dir, name) for name in ("extract_lines", *PUBLISHED_NAMES.values())]
+    stamp = (spark.sparkContext.applicationId, *((path, content_stamp(spark, path)) for path in paths))
     root = _LOADED.get(stamp)
     if root is None:
         root = work_root(spark, "incremental")
@@ -261,6 +261,45 @@ def extract_load_resume(spark: SparkSession, source_dir: str, chunk: int | None
     return store.read(inc.LOAD_RECORD, inc.RECORD_SCHEMA, pub)
 
 
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every email a customer had, in order, for customers whose email changed.
+
+    The published email comes first, then those of valid delivered rows as
+    they arrived. Numbers with one email throughout, such as the walk-in
+    customer's, leave before the rows of a number are put in order.
+    """
+    number, email = "customer_contact_number", "customer_email_address"
+    known = read_published(spark, source_dir).customer.groupBy(number).agg(
+        F.min(F.struct("customer_id", F.col(email))).getField(email).alias(email)
+    )
+    none = F.lit(None)
+    seen = known.select(
+        number, email, none.cast("timestamp_ntz").alias("received_at"), none.cast("string").alias("source_file"), none.cast("int").alias("source_line")
+    ).unionByName(inc.silver_rows(_classified(spark, source_dir)).select(number, email, "received_at", "source_file", "source_line"))
+    changed = (
+        seen.groupBy(number)
+        .agg(F.min(email).alias("low"), F.max(email).alias("high"), F.count(email).alias("given"), F.count(F.lit(1)).alias("rows"))
+        .filter((F.col("low") != F.col("high")) | ((F.col("given") > 0) & (F.col("given") < F.col("rows"))))
+        .select(number)
+    )
+    arrival = Window.partitionBy(number).orderBy(
+        F.col("received_at").asc_nulls_first(), F.col("source_file").asc_nulls_first(), F.col("source_line").asc_nulls_first()
+    )
+    by_version = Window.partitionBy(number).orderBy("version")
+    whole = by_version.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        seen.join(changed, number, "left_semi")
+        .withColumn("place", F.row_number().over(arrival))
+        .withColumn("before", F.lag(email).over(arrival))
+        .filter((F.col("place") == 1) | ~F.col(email).eqNullSafe(F.col("before")))
+        .withColumn("version", F.row_number().over(Window.partitionBy(number).orderBy("place")).cast("int"))
+        .select(
+            number, "version", email, F.col("received_at").alias("valid_from"), F.lead("received_at").over(by_version).alias("valid_to"),
+            F.first(email).over(whole).alias("first_email"), F.last(email).over(whole).alias("last_email"),
+        )
+    )
+
+
 def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """How late each delivery's valid sales arrive after their purchase day.
 

@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import calendar as cal
-from tessera.operators.checks import foreign_key_orphans, null_counts
+from tessera.operators.checks import foreign_key_orphans, null_counts, repeated_keys
 from tessera.operators.clean import silver_clean
 from tessera.operators.dimensions import build_dimension
 from tessera.operators.facts import build_fact
 from tessera.plans.warehouse import (
-    ENTITY, FK_ROLES, GOLD_LABELS, GOLD_NAMES, ROLES, SCHEMAS, read_store, required,
+    ENTITY, FK_ROLES, GOLD_LABELS, GOLD_NAMES, ROLES, SCHEMAS, UNIQUE_KEYS, read_store, required,
 )
 from tessera.schemas import SHEET_COLUMNS, SILVER_SCHEMA
 from tessera.sources.store import TableStore
@@ -59,10 +59,13 @@ def _check_gold(gold_paths: dict[str, str], store: TableStore) -> None:
     orphans = foreign_key_orphans(tables["fact"], roles).filter("orphans > 0").collect()
     if orphans:
         raise CheckFailed(f"fact keys name no member: {[r.asDict() for r in orphans]}")
-    # Surrogate keys are dense 1..n by construction; confirm it cheaply in
-    # one job. The dimensions also get a distinct count; the fact, the one
-    # large table, only its count and range (its keys come from one dense
-    # assignment).
+    repeated = reduce(
+        lambda a, b: a.unionByName(b),
+        [repeated_keys(tables[r], GOLD_NAMES[r], key) for r in ROLES for key in UNIQUE_KEYS[r]],
+    ).limit(5).collect()
+    if repeated:
+        raise CheckFailed(f"keys are held by several rows: {[r.asDict() for r in repeated]}")
+    # No key repeats, so count and range say whether the keys are 1..n.
     ranges = reduce(
         lambda x, y: x.unionByName(y),
         [
@@ -71,15 +74,13 @@ def _check_gold(gold_paths: dict[str, str], store: TableStore) -> None:
                 F.count(F.lit(1)).alias("n"),
                 F.min(SCHEMAS[role].fields[0].name).cast("long").alias("lo"),
                 F.max(SCHEMAS[role].fields[0].name).cast("long").alias("hi"),
-                (F.count_distinct(SCHEMAS[role].fields[0].name) if role != "fact" else F.count(F.lit(1)))
-                .alias("d"),
             )
             for role in ROLES
             if role != "calendar"
         ],
     )
     for row in ranges.collect():
-        if row["n"] and (row["lo"] != 1 or row["hi"] != row["n"] or row["d"] != row["n"]):
+        if row["n"] and (row["lo"] != 1 or row["hi"] != row["n"]):
             raise CheckFailed(f"{GOLD_NAMES[row['role']]}: surrogate keys are not 1..n")
 
 

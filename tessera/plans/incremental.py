@@ -24,11 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import calendar as cal
+from tessera.operators.checks import foreign_key_orphans, repeated_keys
 from tessera.operators.dimensions import CUSTOMER, ENTITY_DIMENSIONS, LoadConflict
 from tessera.operators.facts import append_rows
 from tessera.operators.merge import BATCH, first_conflict_batch, keyed_new_members, next_key, unseen_members
 from tessera.operators.validate import silver_reason, valid_rows
-from tessera.plans.warehouse import ENTITY, PUBLISHED_NAMES, ROLES, SCHEMAS, read_store, required
+from tessera.plans.warehouse import (
+    ENTITY, FK_ROLES, PUBLISHED_NAMES, ROLES, SCHEMAS, UNIQUE_KEYS, read_store, required,
+)
 from tessera.schemas import LANDED_SCHEMA
 from tessera.sources.extract import parse_deliveries
 from tessera.sources.store import Publication, TableStore
@@ -205,6 +208,11 @@ def _apply(
         unseen[CUSTOMER.entity] = unseen[CUSTOMER.entity].filter(F.col(BATCH) < conflict)
         if pending.isEmpty():
             return pub, conflict
+        kept = pending.select(F.col("file_name").alias("source_file"), "received_at")
+        landing_path = store.write_segment(
+            LANDING, classified.join(kept, ["source_file", "received_at"], "left_semi").select(*LANDING_SCHEMA.names)
+        )
+        classified = spark.read.schema(LANDING_SCHEMA).parquet(landing_path)
 
     append: dict[str, list[str]] = {}
     new_dims: dict[str, DataFrame] = {}
@@ -237,6 +245,9 @@ def _apply(
     missing = {c: checked[c] for c in required("fact") if checked[c]}
     if missing:
         raise LoadConflict(f"new sales miss required values: {missing}")
+    days = spark.read.schema(SCHEMAS["calendar"]).parquet(append[names["calendar"]][0])
+    members = merged | {"calendar": wh.calendar.select("date_id").unionByName(days.select("date_id"))}
+    _check_new_rows(new_dims | {"calendar": days, "fact": stored_fact}, members, names)
     next_keys[names["fact"]] = first_sale + checked["n"]
 
     loaded = (
@@ -266,6 +277,20 @@ def _apply(
     return published, conflict
 
 
+def _check_new_rows(new: dict[str, DataFrame], members: dict[str, DataFrame], names: dict[str, str]) -> None:
+    """Refuse new rows that share a key, and new sales whose keys name no member."""
+    repeated = reduce(
+        lambda a, b: a.unionByName(b),
+        [repeated_keys(df, names[role], key) for role, df in new.items() for key in UNIQUE_KEYS[role]],
+    ).limit(5).collect()
+    if repeated:
+        raise LoadConflict(f"new rows share keys: {[r.asDict() for r in repeated]}")
+    roles = [(role, fk, members[dim], pk) for role, fk, dim, pk in FK_ROLES]
+    orphans = foreign_key_orphans(new["fact"], roles).filter("orphans > 0").collect()
+    if orphans:
+        raise LoadConflict(f"new sales name no member: {[r.asDict() for r in orphans]}")
+
+
 def warehouse_counts(store: TableStore, names: dict[str, str] = PUBLISHED_NAMES, pub=None) -> DataFrame:
     """(check_name, total_rows, null_ship_date_id) per warehouse table."""
     wh = read_store(store, names, pub)

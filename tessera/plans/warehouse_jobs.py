@@ -76,6 +76,12 @@ def orphan_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.orphan_rows(wh.fact, wh.fk_roles())
 
 
+def shop_duplicates_by_fold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales of shops that differ only in case or trailing spaces."""
+    wh = read_published(spark, source_dir)
+    return checks.sales_of_collisions(wh.location, wh.fact)
+
+
 def folded_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.folded_key_collisions(read_published(spark, source_dir).location)
 

@@ -32,12 +32,16 @@ from tessera.schemas import (
 
 # One CSV field: quoted (quotes doubled inside) or bare (not opening with a quote).
 _FIELD = r'"(?:[^"]|"")*+"|(?:[^,"][^,]*+)?'
-LINE_SHAPE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
+LINE_SHAPE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 # Each field preceded by a comma (one is put before the line), captured.
 _FIELD_AFTER_COMMA = rf",({_FIELD})"
 # Plain numbers as the int and decimal(10,2) columns accept them.
-INT_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+INT_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+
+
+# Deliveries up to this number are bound to their lines without a shuffle: about 2 MB.
+BROADCAST_HEADERS = 10_000
 
 
 def strip_cr(line: Column) -> Column:
@@ -54,7 +58,7 @@ def split_fields(line: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
 
     def unquote(f: Column) -> Column:
-        inner = F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"')
+        inner = F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
         value = F.when(f.startswith('"'), inner).otherwise(f)
         return F.nullif(value, F.lit(""))
 
@@ -113,6 +117,8 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
         "file_name", "received_at", "line_no", strip_cr(F.col("line")).alias("line")
     )
     headers = delivery_headers(lines)
+    if headers.count() <= BROADCAST_HEADERS:
+        headers = F.broadcast(headers)  # the lines stay where they are
     joined = data.join(headers, ["file_name", "received_at"], "left")
     fields = F.when(well_formed(F.col("line")), split_fields(F.col("line")))
     positions = [_position_column(c) for c in SHEET_COLUMNS]

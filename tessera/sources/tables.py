@@ -32,5 +32,9 @@ def content_stamp(spark: SparkSession, path: str) -> tuple[int, int]:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(p)
-    return int(summary.getLength()), int(fs.getFileStatus(p).getModificationTime())
+    files, size, latest = fs.listFiles(p, True), 0, 0
+    while files.hasNext():
+        status = files.next()
+        size += int(status.getLen())
+        latest = max(latest, int(status.getModificationTime()))
+    return size, latest

@@ -171,3 +171,15 @@ def test_landing_matches_python_csv_on_the_extract_tables(spark, sf01, odd):
                 assert got[key][col] == values.get(col), (key, col)
             if values.get("sale_price") is not None:
                 assert got[key]["sale_price"] == D(values["sale_price"])
+
+
+def test_unusual_line_ends_inside_quotes_are_kept(spark):
+    lines = [
+        sale(shop='"Shop\u0085One"', email='"a b@example.com"'),
+        sale(price="0.00\r") + "\r",
+        sale(price='"10.00\r"'),
+    ]
+    got = classify(spark, delivery("c.csv", T0, HEADER, lines, 1))
+    assert got[2]["shop_name"] == "Shop\u0085One" and got[2]["customer_email_address"] == "a b@example.com"
+    assert got[2]["bronze_reason"] is None and got[2]["silver_reason"] is None
+    assert [got[n]["bronze_reason"] for n in (3, 4)] == ["bad_number"] * 2

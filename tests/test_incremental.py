@@ -10,6 +10,7 @@ import pytest
 
 from extract_fixture import HEADER, delivery, lines_frame, sale
 from tessera.operators.dimensions import LoadConflict
+from tessera.plans import extract_jobs
 from tessera.plans import incremental as inc
 from tessera.plans.warehouse import PUBLISHED_NAMES, SCHEMAS, published_paths, read_store
 from tessera.sources.store import TableStore
@@ -123,6 +124,30 @@ def test_conflict_publishes_earlier_batches_only(spark):
     assert fact == 1 + 4
     contacts = {r["customer_contact_number"] for r in store.read(PUBLISHED_NAMES["customer"], SCHEMAS["customer"]).collect()}
     assert "0700 5" not in contacts and "0700 2" in contacts
+    landed = lambda: sorted((r.source_file, r.source_line) for r in store.read(inc.LANDING, inc.LANDING_SCHEMA).collect())
+    assert landed() == [("x.csv", n) for n in range(2, 6)]
+    corrected = delivery("z.csv", T2, HEADER, [sale(contact="0700 5", name="Cy"), sale(contact="0700 6", name="Di")], 60)
+    inc.load_deliveries(store, lines_frame(spark, b1 + corrected))
+    assert landed() == [*(("x.csv", n) for n in range(2, 6)), ("z.csv", 2), ("z.csv", 3)]
+
+
+def test_new_rows_are_checked(spark):
+    day = spark.createDataFrame([(20240401,), (20240401,)], "date_id int")
+    with pytest.raises(LoadConflict, match="share keys"):
+        inc._check_new_rows({"calendar": day}, {}, PUBLISHED_NAMES)
+
+
+def test_customer_history(spark):
+    source = published_warehouse(spark)
+    b1, b2, b3 = batches()
+    lines_frame(spark, b1 + b2 + b3).write.parquet(f"{source}/extract_lines.parquet")
+    before = next(r.customer_email_address for r in spark.read.parquet(f"{source}/wh_customer.parquet").collect() if r.customer_contact_number == "0700 1")
+    got = sorted(tuple(r) for r in extract_jobs.customer_history(spark, source).collect())
+    emails = [r[2] for r in got]
+    assert {r[0] for r in got} == {"0700 1"} and [r[1] for r in got] == list(range(1, len(got) + 1))
+    assert emails[0] == before and "moved@example.com" in emails and all(a != b for a, b in zip(emails, emails[1:]))
+    assert got[0][3] is None and [r[4] for r in got] == [*(r[3] for r in got[1:]), None]
+    assert all(r[5:] == (emails[0], emails[-1]) for r in got)
 
 
 def test_stop_and_restart_equals_one_run(spark):

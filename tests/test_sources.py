@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from fixture import five_rows, sheet_dir
@@ -49,25 +52,56 @@ def test_ensure_tables_and_clear(spark):
 
 
 def test_failed_refresh_leaves_previous_gold(spark):
-    import pytest
-
     from tessera.operators.dimensions import LoadConflict
 
     store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     good = sheet_dir(spark, five_rows())
     gold_full_refresh(silver_reload(read_sheet(spark, good), store), store)
-    before = store.current().version
+    before, facts = store.current().version, store.current().tables[GOLD_NAMES["fact"]]
     bad_rows = five_rows()
     bad_rows[2]["customer_surname"] = "Other"  # two identities on one contact number (made up)
     bad = sheet_dir(spark, bad_rows)
     silver = silver_reload(read_sheet(spark, bad), store)
     with pytest.raises(LoadConflict):
         gold_full_refresh(silver, store)
-    assert store.current().tables[GOLD_NAMES["fact"]] == store.current().tables[GOLD_NAMES["fact"]]
+    assert store.current().tables[GOLD_NAMES["fact"]] == facts
     assert store.current().version == before + 1  # only the Silver reload was published
     assert store.read(GOLD_NAMES["customer"], SCHEMAS["customer"]).count() == 4
 
 
+@pytest.mark.parametrize("role", ["fact", "location", "customer"])
+def test_repeated_keys_keep_the_old_gold(spark, monkeypatch, role):
+    from tessera.plans import full_refresh
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    silver = silver_reload(read_sheet(spark, sheet_dir(spark, five_rows())), store)
+    gold_full_refresh(silver, store)
+    before = store.current().tables
+    write = store.write_segment
+
+    def write_twice(name, df):
+        if name == GOLD_NAMES[role]:
+            key = df.columns[0]  # sales share their id, members only their natural key
+            again = df.limit(1) if role == "fact" else df.limit(1).withColumn(key, F.lit(99).cast("long"))
+            df = df.unionByName(again)
+        return write(name, df)
+
+    monkeypatch.setattr(store, "write_segment", write_twice)
+    with pytest.raises(full_refresh.CheckFailed, match="several rows"):
+        gold_full_refresh(silver, store)
+    assert store.current().tables == before
+
+
+def test_stamp_sees_a_rewritten_part_file(spark, scratch):
+    from tessera.sources.tables import content_stamp
+
+    spark.range(3).write.parquet(f"{scratch}/t.parquet")
+    part = next(Path(f"{scratch}/t.parquet").glob("part-*"))
+    before = content_stamp(spark, f"{scratch}/t.parquet")
+    os.utime(part, (4_000_000_000, 4_000_000_000))
+    assert content_stamp(spark, f"{scratch}/t.parquet") != before
+
+
 def test_apply_defaults_only_absent_columns(spark):
     df = spark.createDataFrame([(1, None)], "id int, discount_amount decimal(10,2)")
     out = apply_defaults(df).collect()[0]
