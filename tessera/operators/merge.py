@@ -34,8 +34,8 @@ def unseen_members(dim: Dimension, published: DataFrame, rows: DataFrame) -> Dat
     """Members not yet published, each from its first batch, with that batch.
 
     The published dimension is first reduced to the keys the batches carry
-    (a semi join with the batch keys as the build side, so the dimension is
-    scanned, not shuffled); the anti join then runs against that small set.
+    (a semi join, which leaves the dimension in place while the batch keys are
+    few enough to broadcast); the anti join then runs against that small set.
     """
     per_batch = members(dim, rows, [BATCH])
     nk = list(dim.natural_key)
