@@ -1,4 +1,4 @@
-"""The six warehouse reports.
+"""The warehouse reports.
 
 Each report first aggregates the fact on the foreign key it needs (partial
 aggregation runs map-side, so the hot shop or product collapses to one row
@@ -10,7 +10,7 @@ sale_price; "orders" and "units" are row counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.money import exact_average
@@ -137,3 +137,89 @@ def avg_days_to_ship(fact: DataFrame, calendar: DataFrame) -> DataFrame:
             F.col("gap_count") > 0, F.call_function("div", F.col("gap_total"), F.col("gap_count"))
         ).cast("int").alias("avg_days_to_ship")
     )
+
+
+def customer_retention(fact: DataFrame) -> DataFrame:
+    """Who of each month's new customers buys again in later months, and for how much.
+
+    Sales are first reduced to one row per customer and month, so the
+    walk-in customer is as small as any other when a customer's months meet.
+    """
+    month = F.expr("purchase_date_id div 100").cast("int")
+    monthly = fact.groupBy("customer_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("sale_price").alias("revenue")
+    )
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    months = lambda c: F.expr(f"{c} div 100") * 12 + F.col(c) % 100
+    cohorts = (
+        monthly.withColumn("cohort_month", first)
+        .withColumn("months_since", (months("month") - months("cohort_month")).cast("int"))
+        .groupBy("cohort_month", "months_since")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.sum("orders").cast("long").alias("order_count"),
+            F.sum("revenue").cast("decimal(20,2)").alias("total_revenue"),
+        )
+    )
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.select(
+        "cohort_month", "months_since", size.alias("cohort_size"), "customers", "order_count", "total_revenue"
+    )
+
+
+def open_orders_by_month(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Sales bought but not shipped at the end of each calendar month.
+
+    Sales are reduced to one row per pair of purchase and ship month; only
+    those rows, as many as the calendar allows, are spread over the months
+    in which they stay open.
+    """
+    index = lambda key: F.expr(f"({key} div 10000) * 12 + ({key} div 100) % 100")
+    months = calendar.select("year", "month_number").distinct().withColumn(
+        "month", F.col("year").cast("int") * 12 + F.col("month_number")
+    )
+    pairs = fact.groupBy(index("purchase_date_id").alias("bought"), index("ship_date_id").alias("shipped")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("sale_price").alias("value"),
+        F.min("purchase_date_id").alias("oldest"),
+    )
+    last = months.agg(F.max("month").cast("long")).scalar()
+    spans = pairs.withColumn("until", F.least(F.col("shipped") - 1, last)).filter(F.col("bought") <= F.col("until"))
+    still_open = (
+        spans.select(F.explode(F.sequence("bought", "until")).alias("month"), "orders", "value", "oldest")
+        .groupBy("month")
+        .agg(F.sum("orders").alias("orders"), F.sum("value").alias("value"), F.min("oldest").alias("oldest"))
+    )
+    return months.join(still_open, "month", "left").select(
+        "year", "month_number",
+        F.coalesce("orders", F.lit(0)).cast("long").alias("open_orders"),
+        F.coalesce("value", F.lit(0)).cast("decimal(20,2)").alias("open_value"),
+        F.col("oldest").cast("int").alias("oldest_purchase_date_id"),
+    )
+
+
+PLACE = ["continent", "country_or_state", "province_or_city"]
+TIME = ["year", "quarter", "month_number"]
+
+
+def sales_cube(fact: DataFrame, location: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Totals and distinct customers at every level of place and of time.
+
+    A NULL level column means all its values. Sales are reduced to one row
+    per shop, day and customer before they are repeated for the sixteen
+    pairs of levels.
+    """
+    per_customer = fact.groupBy("location_id", "purchase_date_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("sale_price").alias("revenue"), F.sum("cost_price").alias("cost")
+    )
+    days = calendar.select(F.col("date_id").alias("purchase_date_id"), *TIME)
+    joined = per_customer.join(location.select("location_id", *PLACE), "location_id").join(days, "purchase_date_id")
+    levels = [
+        [F.col(c) for c in PLACE[:p] + TIME[:t]] for p in range(len(PLACE) + 1) for t in range(len(TIME) + 1)
+    ]
+    return joined.groupingSets(levels, *PLACE, *TIME).agg(
+        F.sum("orders").cast("long").alias("order_count"),
+        F.sum("revenue").cast("decimal(20,2)").alias("total_revenue"),
+        F.sum("cost").cast("decimal(20,2)").alias("total_cost"),
+        F.count_distinct("customer_id").alias("customers"),
+    )

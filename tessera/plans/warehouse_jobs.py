@@ -46,6 +46,20 @@ def avg_days_to_ship(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.avg_days_to_ship(wh.fact, wh.calendar)
 
 
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_retention(read_published(spark, source_dir).fact)
+
+
+def open_orders_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = read_published(spark, source_dir)
+    return reports.open_orders_by_month(wh.fact, wh.calendar)
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = read_published(spark, source_dir)
+    return reports.sales_cube(wh.fact, wh.location, wh.calendar)
+
+
 # ----- integrity -------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:

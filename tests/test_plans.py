@@ -13,6 +13,7 @@ READ_ONLY = [
         "revenue_by_department", "shipment_status", "avg_days_to_ship", "check_not_null",
         "check_unique_keys", "check_foreign_keys", "orphan_fact_rows", "calendar_gaps",
         "calendar_attribute_check", "folded_key_collisions", "duplicate_fact_batches",
+        "customer_retention", "open_orders_by_month", "sales_cube",
     ]
 ] + [
     (sheet_profile, n) for n in [
