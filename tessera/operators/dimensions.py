@@ -101,6 +101,14 @@ def members(dim: Dimension, rows: DataFrame, extra_group: list[str] | None = Non
     return rows.select(*dim.identity, *group).distinct()
 
 
+def first_identities(rows: DataFrame, order: list[str], extra_group: list[str] | None = None) -> DataFrame:
+    """Each contact number with the identity of its first row by `order`."""
+    group = ["customer_contact_number", *(extra_group or [])]
+    carried = [c for c in CUSTOMER.attributes if c not in group]
+    first = F.min_by(F.struct(*carried), F.struct(*order)).alias("identity")
+    return rows.groupBy(*group).agg(first).select(*group, "identity.*")
+
+
 def raise_on_null_keys(dim: Dimension, member_rows: DataFrame) -> None:
     req = required_columns(dim)
     bad = member_rows.filter(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in req]))
@@ -121,8 +129,14 @@ def raise_on_customer_conflicts(member_rows: DataFrame, extra_group: list[str] |
         )
 
 
-def build_dimension(dim: Dimension, silver: DataFrame) -> DataFrame:
-    """Full build: members of all Silver rows, keys 1..n, checked first."""
+def build_dimension(dim: Dimension, silver: DataFrame, first_by: list[str] | None = None) -> DataFrame:
+    """Full build: members of all Silver rows, keys 1..n, checked first.
+
+    With `first_by`, a contact number of several identities takes that of
+    its first row by these columns; without it, it is a conflict.
+    """
+    if dim is CUSTOMER and first_by:
+        silver = first_identities(silver, first_by)
     stable = members(dim, silver).checkpoint(eager=True)
     raise_on_null_keys(dim, stable)
     if dim is CUSTOMER:

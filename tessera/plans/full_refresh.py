@@ -21,6 +21,7 @@ from tessera.operators.checks import foreign_key_orphans, null_counts, repeated_
 from tessera.operators.clean import silver_clean
 from tessera.operators.dimensions import build_dimension
 from tessera.operators.facts import build_fact
+from tessera.plans.incremental import LANDING, LOAD_RECORD, NEXT_KEYS
 from tessera.plans.warehouse import (
     ENTITY, FK_ROLES, GOLD_LABELS, GOLD_NAMES, ROLES, SCHEMAS, UNIQUE_KEYS, read_store, required,
 )
@@ -84,9 +85,15 @@ def _check_gold(gold_paths: dict[str, str], store: TableStore) -> None:
             raise CheckFailed(f"{GOLD_NAMES[row['role']]}: surrogate keys are not 1..n")
 
 
-def gold_full_refresh(silver: DataFrame, store: TableStore, silver_is_stable: bool = False) -> DataFrame:
+def gold_full_refresh(
+    silver: DataFrame, store: TableStore, silver_is_stable: bool = False, first_by: list[str] | None = None
+) -> DataFrame:
     """Rebuild all six Gold tables from Silver and publish them together.
 
+    Deliveries applied to the earlier tables are forgotten with them, so the
+    next incremental load applies them again. `first_by` settles contact
+    numbers of several identities (see `build_dimension`).
+
     Sale ids are assigned on a checkpoint of the dated Silver rows. A plain
     rescan of Silver files is not used by default: Spark sizes file splits
     by the cluster's current core count when the input is small relative
@@ -98,14 +105,15 @@ def gold_full_refresh(silver: DataFrame, store: TableStore, silver_is_stable: bo
     """
     paths: dict[str, str] = {}
     for role, dim in ENTITY.items():
-        paths[role] = store.write_segment(GOLD_NAMES[role], build_dimension(dim, silver))
+        paths[role] = store.write_segment(GOLD_NAMES[role], build_dimension(dim, silver, first_by))
     paths["calendar"] = store.write_segment(GOLD_NAMES["calendar"], cal.build_dim_date(silver))
     spark = store.spark
     dims = {role: spark.read.schema(SCHEMAS[role]).parquet(paths[role]) for role in ENTITY}
     fact = build_fact(silver, dims, stable=silver_is_stable)
     paths["fact"] = store.write_segment(GOLD_NAMES["fact"], fact)
     _check_gold(paths, store)
-    pub = store.publish(replace={GOLD_NAMES[r]: [paths[r]] for r in ROLES})
+    applied = {name: [] for name in (LOAD_RECORD, LANDING) if store.has(name)}
+    pub = store.publish(replace={GOLD_NAMES[r]: [paths[r]] for r in ROLES} | applied, meta={NEXT_KEYS: {}})
     return gold_counts(store, pub)
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from tessera.operators import calendar as cal
 from tessera.operators.checks import foreign_key_orphans, repeated_keys
-from tessera.operators.dimensions import CUSTOMER, ENTITY_DIMENSIONS, LoadConflict
+from tessera.operators.dimensions import CUSTOMER, ENTITY_DIMENSIONS, LoadConflict, first_identities
 from tessera.operators.facts import append_rows
 from tessera.operators.merge import BATCH, first_conflict_batch, keyed_new_members, next_key, unseen_members
 from tessera.operators.validate import silver_reason, valid_rows
@@ -141,13 +141,15 @@ def load_deliveries(
     names: dict[str, str] = PUBLISHED_NAMES,
     chunk: int | None = None,
     on_published: Callable[[Publication], None] | None = None,
+    first_identity: bool = False,
 ) -> Publication:
     """Apply every delivery the load record does not name yet.
 
     `chunk` caps how many deliveries one publication applies (all pending
     ones when None). `on_published` is called after each publication.
     Raises LoadConflict, after publishing the batches before it, when a
-    batch brings two identities for one new contact number.
+    batch brings two identities for one new contact number; with
+    `first_identity`, the one on the lowest line counts instead.
     """
     all_deliveries = deliveries(lines).checkpoint(eager=True)
     while True:
@@ -164,7 +166,7 @@ def load_deliveries(
         pending = pending.checkpoint(eager=True)
         if pending.isEmpty():
             return pub
-        pub, conflict = _apply(store, pub, lines, pending, names)
+        pub, conflict = _apply(store, pub, lines, pending, names, first_identity)
         if on_published is not None:
             on_published(pub)
         if conflict is not None:
@@ -182,6 +184,7 @@ def _apply(
     lines: DataFrame,
     pending: DataFrame,
     names: dict[str, str],
+    first_identity: bool,
 ) -> tuple[Publication, int | None]:
     spark = store.spark
     wh = read_store(store, names, pub)
@@ -200,7 +203,8 @@ def _apply(
     classified = spark.read.schema(LANDING_SCHEMA).parquet(landing_path)
     valid = with_batches(silver_rows(classified), pending)
 
-    unseen = {CUSTOMER.entity: unseen_members(CUSTOMER, wh.customer, valid).checkpoint(eager=True)}
+    customers = first_identities(valid, ["source_line"], [BATCH]) if first_identity else valid
+    unseen = {CUSTOMER.entity: unseen_members(CUSTOMER, wh.customer, customers).checkpoint(eager=True)}
     conflict = first_conflict_batch(CUSTOMER, unseen[CUSTOMER.entity])
     if conflict is not None:
         valid = valid.filter(F.col(BATCH) < conflict)

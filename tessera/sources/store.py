@@ -40,7 +40,7 @@ class TableStore:
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._fs = self._fs_of(self.root)
         self._jvm = jvm
 
     # ----- reading -------------------------------------------------------
@@ -76,6 +76,20 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def file_sizes(self, table: str, publication: Publication | None = None) -> list[int]:
+        """Bytes of each data file that a reader of the table opens."""
+        sizes = []
+        for path in (publication or self.current()).tables.get(table, []):
+            files = self._fs_of(path).listFiles(self._Path(path), True)
+            while files.hasNext():
+                status = files.next()
+                if not status.getPath().getName().startswith(("_", ".")):
+                    sizes.append(int(status.getLen()))
+        return sizes
+
+    def _fs_of(self, path: str):
+        return self._Path(path).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     # ----- writing -------------------------------------------------------
     def new_segment(self, table: str) -> str:
         return f"{self.root}/{SEGMENTS}/{uuid.uuid4().hex}/{table}"
