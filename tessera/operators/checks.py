@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import fold, join_key_text
 
+# Lists of keys up to this many rows are broadcast.
+BROADCAST_KEYS = 200_000
+
 
 def null_counts(df: DataFrame, table_name: str, columns: list[str]) -> DataFrame:
     """(table_name, column_name, null_rows) for each column, zeros included."""
@@ -79,12 +82,15 @@ def foreign_key_orphans(fact: DataFrame, roles: list[tuple[str, str, DataFrame,
 def orphan_rows(fact: DataFrame, roles: list[tuple[str, str, DataFrame, str]]) -> DataFrame:
     """(sale_id, role, missing_key) for every fact row and role with no member.
 
-    The orphan keys are found on the reduced (role, key) table; only those
-    few keys are then joined back to the fact rows.
+    The orphan keys are found first, on the reduced (role, key) table. There
+    are few of them as a rule, so they are sent to the fact rows, which then
+    stay where they are.
     """
     keyed = _role_keys(fact, roles)
     distinct_keys = keyed.select("role", "fk").distinct()
-    missing = distinct_keys.join(_dimension_keys(roles), ["role", "fk"], "left_anti")
+    missing = distinct_keys.join(_dimension_keys(roles), ["role", "fk"], "left_anti").checkpoint(eager=True)
+    if missing.count() <= BROADCAST_KEYS:
+        missing = F.broadcast(missing)
     return keyed.join(missing, ["role", "fk"], "left_semi").select(
         "sale_id", "role", F.col("fk").alias("missing_key")
     )
@@ -125,20 +131,21 @@ def sales_of_collisions(location: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
-def repeated_rows(df: DataFrame, key: str) -> DataFrame:
-    """Groups of rows equal in every column but `key`: the values, copies, first and last key.
+def repeat_candidates(df: DataFrame, values: list[str]) -> DataFrame:
+    """The rows whose `values` may occur in another row too: those that share a hash of them.
 
-    Candidates are found by a hash of the values (only the hash is
-    shuffled); the exact grouping runs on the candidate rows alone.
+    Only the hash is shuffled to find them, not the values.
     """
+    digest = F.xxhash64(*values)
+    shared = df.select(digest.alias("_h")).groupBy("_h").count().filter("count > 1").select("_h")
+    return df.withColumn("_h", digest).join(shared, "_h", "left_semi").drop("_h")
+
+
+def repeated_rows(df: DataFrame, key: str) -> DataFrame:
+    """Groups of rows equal in every column but `key`: the values, copies, first and last key."""
     values = [c for c in df.columns if c != key]
-    digest = F.xxhash64(*[F.col(c) for c in values]).alias("_h")
-    candidates = (
-        df.select(digest).groupBy("_h").count().filter("count > 1").select("_h")
-    )
-    suspects = df.withColumn("_h", digest).join(candidates, "_h", "left_semi").drop("_h")
     return (
-        suspects.groupBy(*values)
+        repeat_candidates(df, values).groupBy(*values)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min(key).alias(f"first_{key}"),

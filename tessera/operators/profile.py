@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import is_unshipped, read_day
 from tessera.functions.text import is_padded, join_key_text
+from tessera.operators.checks import repeat_candidates
 
 
 def _unpivot(agg: DataFrame, columns: list[str], measures: list[str], out: list[str]) -> DataFrame:
@@ -145,7 +146,7 @@ def find_duplicate_sales(silver: DataFrame) -> DataFrame:
         "storage_capacity", "ram", "purchase_date", "sale_price",
     ]
     return (
-        silver.groupBy(*keys)
+        repeat_candidates(silver.select(*keys), keys).groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("row_count"))
         .filter("row_count > 1")
     )

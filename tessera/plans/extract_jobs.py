@@ -101,7 +101,8 @@ def redelivered_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Files delivered more than once, and whether every delivery is identical.
 
     Identical means the same number of lines and the same text at every
-    line number. Lines are compared by grouping on their exact text.
+    line number. Lines are compared by grouping on their exact text, and
+    reduced to one row per file before they meet the deliveries.
     """
     lines = read_extract_lines(spark, source_dir)
     per_delivery = lines.groupBy("file_name", "received_at").agg(F.count(F.lit(1)).alias("n_lines"))
@@ -116,21 +117,17 @@ def redelivered_files(spark: SparkSession, source_dir: str) -> DataFrame:
         .filter("deliveries > 1")
     )
     repeated = lines.join(per_file.select("file_name"), "file_name", "left_semi")
-    variants = (
+    copies = (
         repeated.groupBy("file_name", "line_no", "line").agg(F.count(F.lit(1)).alias("copies"))
-        .groupBy("file_name", "line_no")
-        .agg(F.count(F.lit(1)).alias("variants"), F.sum("copies").alias("copies"))
+        .groupBy("file_name").agg(F.min("copies").alias("fewest"), F.max("copies").alias("most"))
     )
-    per_line = per_file.select("file_name", "deliveries").join(variants, "file_name")
-    line_ok = per_line.groupBy("file_name").agg(
-        F.bool_and((F.col("variants") == 1) & (F.col("copies") == F.col("deliveries"))).alias("lines_ok")
-    )
-    return per_file.join(line_ok, "file_name", "left").select(
+    everywhere = (F.col("fewest") == F.col("deliveries")) & (F.col("most") == F.col("deliveries"))
+    return per_file.join(copies, "file_name").select(
         "file_name",
         F.col("deliveries").cast("long"),
         "first_received",
         "last_received",
-        (F.col("same_length") & F.coalesce(F.col("lines_ok"), F.lit(True))).alias("identical"),
+        (F.col("same_length") & everywhere).alias("identical"),
     )
 
 

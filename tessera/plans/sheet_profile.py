@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import profile
-from tessera.operators.clean import silver_clean
+from tessera.plans.sheet_jobs import sheet_silver
 from tessera.schemas import (
     DESCRIPTIVE_TEXT_COLUMNS,
     NUMERIC_COLUMNS,
@@ -51,7 +51,7 @@ def unshipped_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def find_duplicate_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profile.find_duplicate_sales(silver_clean(read_sheet(spark, source_dir)))
+    return profile.find_duplicate_sales(sheet_silver(spark, source_dir))
 
 
 def customer_contact_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:

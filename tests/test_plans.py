@@ -58,3 +58,13 @@ def test_calendar_from_a_full_refresh_has_no_gap(spark, sf01):
     cal = sheet_jobs.build_dim_date(spark, sf01)
     row = cal.agg(F.min("full_date").alias("lo"), F.max("full_date").alias("hi"), F.count(F.lit(1)).alias("n")).first()
     assert (row["hi"] - row["lo"]).days + 1 == row["n"]
+
+
+def test_few_missing_keys_go_to_the_sales(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        orphans = warehouse_jobs.orphan_fact_rows(spark, sf001)
+        plan = orphans._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
