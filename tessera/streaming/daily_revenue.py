@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from tessera.plans import incremental as inc
 from tessera.sources.store import TableStore
-from tessera.streaming.source import FILES_PER_TRIGGER, delivery_stream, run_until_drained
+from tessera.streaming.source import FILES_PER_TRIGGER, announcements, run_until_drained
 
 LATENESS_DAYS = 7
 ARRIVALS = "arrival_max_purchase"
@@ -53,6 +53,14 @@ def watermarks(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def since(seen: DataFrame, here: DataFrame) -> DataFrame:
+    """The arrivals seen before, with all that are older than those in `here` as one row."""
+    first = here.agg(F.min("received_at").cast("string")).first()[0]
+    older = F.coalesce(F.col("received_at") < F.lit(first).cast("timestamp_ntz"), F.lit(False))
+    before = seen.filter(older).agg(F.max("received_at").alias("received_at"), F.max("max_purchase").alias("max_purchase"))
+    return before.filter("received_at IS NOT NULL").unionByName(seen.filter(~older))
+
+
 def daily_parts(valid: DataFrame, marks: DataFrame) -> DataFrame:
     """Per purchase day: counted rows, their revenue, and rows dropped as late."""
     tagged = valid.join(marks, "received_at", "left")
@@ -85,8 +93,7 @@ def revenue_batch(store: TableStore, lines: DataFrame, tag: str) -> None:
     valid = inc.silver_rows(inc.classify_lines(lines)).persist()
     try:
         here = arrival_maxima(valid)
-        seen = store.read(ARRIVALS, ARRIVALS_SCHEMA)
-        marks = watermarks(seen.unionByName(here))
+        marks = watermarks(since(store.read(ARRIVALS, ARRIVALS_SCHEMA), here).unionByName(here))
         parts = daily_parts(valid, marks)
         parts_path = store.write_segment(PARTS, parts, name=tag)
         arrivals_path = store.write_segment(ARRIVALS, here, name=tag)
@@ -107,7 +114,7 @@ def run_daily_revenue_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         revenue_batch(store, batch, f"batch{batch_id:010d}")
 
-    run_until_drained(delivery_stream(spark, landing_dir, files_per_trigger), handle, checkpoint_location)
+    run_until_drained(announcements(spark, landing_dir, files_per_trigger), handle, checkpoint_location)
     return store
 
 

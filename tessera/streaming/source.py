@@ -1,45 +1,60 @@
 """Delivered extract files as a Structured Streaming source.
 
-Each arriving file holds the lines of one delivery (same file_name and
-received_at) in the extract_lines layout, and files arrive in the order
-they were received. The file source replays exactly the same files for a
-micro-batch after a restart, which is what makes the idempotent sinks
-below exactly-once.
+A delivery may be large, so its lines lie in a folder of Parquet files that
+many tasks write and read. Once the folder is complete, it is announced: a
+small Parquet file in the landing folder names it. The stream follows these
+announcements, so it never sees half a delivery. After a restart it replays
+a micro-batch with exactly the same announcements, which is what makes the
+idempotent sinks exactly-once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.schemas import EXTRACT_LINES_SCHEMA
 
-
-# Delivery files taken into one micro-batch at most; a backlog is worked off
-# in batches of this many files, each applied in arrival order.
+# Announcement files taken into one micro-batch at most; a backlog is worked
+# off in batches of this many, each applied in arrival order.
 FILES_PER_TRIGGER = 32
 
 
-def delivery_stream(
+def announce(folders: DataFrame, landing_dir: str) -> None:
+    """Tell the streams of complete deliveries; `folders` has their paths as `folder`."""
+    folders.select("folder").coalesce(1).write.mode("append").parquet(landing_dir)
+
+
+def announcements(
     spark: SparkSession, landing_dir: str, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
-    """Lines of arriving delivery files; one delivery per file, oldest first."""
+    """The folders of arriving deliveries, oldest announcement first."""
     return (
-        spark.readStream.schema(EXTRACT_LINES_SCHEMA)
+        spark.readStream.schema("folder string")
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("latestFirst", "false")
         .parquet(landing_dir)
     )
 
 
-def run_until_drained(stream: DataFrame, handle, checkpoint_location: str) -> None:
-    """Process everything available now in micro-batches, then stop.
+def run_until_drained(
+    arriving: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint_location: str
+) -> None:
+    """Process every delivery announced by now in micro-batches, then stop.
 
-    `handle(batch_df, batch_id)` runs once per micro-batch; progress is kept
-    in `checkpoint_location`, so a rerun resumes after the last committed
-    batch and replays an uncommitted one.
+    `handle(lines, batch_id)` gets the lines of a micro-batch's deliveries;
+    progress is kept in `checkpoint_location`, so a rerun resumes after the
+    last committed batch and replays an uncommitted one.
     """
+
+    def read(batch: DataFrame, batch_id: int) -> None:
+        folders = sorted({row.folder for row in batch.collect()})  # one short row per delivery
+        if folders:
+            handle(arriving.sparkSession.read.schema(EXTRACT_LINES_SCHEMA).parquet(*folders), batch_id)
+
     query = (
-        stream.writeStream.foreachBatch(handle)
+        arriving.writeStream.foreachBatch(read)
         .option("checkpointLocation", checkpoint_location)
         .trigger(availableNow=True)
         .start()

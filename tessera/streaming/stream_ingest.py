@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.schemas import LANDED_SCHEMA, QUARANTINE_SCHEMA
 from tessera.sources.extract import parse_deliveries
 from tessera.sources.store import TableStore
-from tessera.streaming.source import FILES_PER_TRIGGER, delivery_stream, run_until_drained
+from tessera.streaming.source import FILES_PER_TRIGGER, announcements, run_until_drained
 
 STAGING = "staging"
 QUARANTINE = "quarantine"
@@ -46,13 +46,13 @@ def run_bronze_stream(
     checkpoint_location: str,
     files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> TableStore:
-    """Land every delivery file available now; resumable from its checkpoint."""
+    """Land every delivery announced by now; resumable from its checkpoint."""
     store = TableStore(spark, store_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         land_batch(store, batch, f"batch{batch_id:010d}")
 
-    run_until_drained(delivery_stream(spark, landing_dir, files_per_trigger), handle, checkpoint_location)
+    run_until_drained(announcements(spark, landing_dir, files_per_trigger), handle, checkpoint_location)
     return store
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.plans import incremental as inc
 from tessera.plans.warehouse import PUBLISHED_NAMES
 from tessera.sources.store import TableStore
-from tessera.streaming.source import FILES_PER_TRIGGER, delivery_stream, run_until_drained
+from tessera.streaming.source import FILES_PER_TRIGGER, announcements, run_until_drained
 
 
 def run_incremental_stream(
@@ -25,14 +25,10 @@ def run_incremental_stream(
     files_per_trigger: int = FILES_PER_TRIGGER,
     names: dict[str, str] = PUBLISHED_NAMES,
 ) -> TableStore:
-    """Apply every delivery file available now to the warehouse in `store`."""
+    """Apply every delivery announced by now to the warehouse in `store`."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.persist()
-        try:
-            inc.load_deliveries(store, lines, names)
-        finally:
-            lines.unpersist()
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        inc.load_deliveries(store, lines, names)
 
-    run_until_drained(delivery_stream(spark, landing_dir, files_per_trigger), handle, checkpoint_location)
+    run_until_drained(announcements(spark, landing_dir, files_per_trigger), handle, checkpoint_location)
     return store

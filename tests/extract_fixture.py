@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 
 from tessera.schemas import EXTRACT_LINES_SCHEMA
+from tessera.streaming.source import announce
 
 HEADER = (
     "Continent,Country or State,Province or City,Shop Name,Shop Age,PC Make,PC Model,"
@@ -62,22 +62,13 @@ def lines_dir(spark, rows: list[tuple]) -> str:
     return folder
 
 
-def delivery_files(spark, deliveries: list[list[tuple]], folder: str) -> list[str]:
-    """One Parquet file per delivery (the arrival unit of the streams)."""
-    out = []
-    for i, rows in enumerate(deliveries):
-        target = os.path.join(folder, f"pending-{i:04d}")
-        lines_frame(spark, rows).coalesce(1).write.parquet(target)
-        part = [f for f in os.listdir(target) if f.endswith(".parquet")][0]
-        out.append(os.path.join(target, part))
+def delivery_folders(spark, deliveries: list[list[tuple]], folder: str) -> list[str]:
+    """Write each delivery into its own folder, in two files."""
+    out = [f"{folder}/delivery-{i:04d}" for i in range(len(deliveries))]
+    for path, rows in zip(out, deliveries, strict=True):
+        lines_frame(spark, rows).repartition(2).write.parquet(path)
     return out
 
 
-def arrive(paths: list[str], landing: str, start: int) -> None:
-    import shutil
-
-    os.makedirs(landing, exist_ok=True)
-    for i, path in enumerate(paths):
-        target = os.path.join(landing, f"delivery-{start + i:04d}.parquet")
-        shutil.copyfile(path, target)
-        os.utime(target, (1_700_000_000 + start + i,) * 2)
+def arrive(spark, folders: list[str], landing: str) -> None:
+    announce(spark.createDataFrame([(f,) for f in folders], "folder string"), landing)

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from extract_fixture import HEADER, arrive, delivery, delivery_files, lines_frame, sale
+from extract_fixture import HEADER, arrive, delivery, delivery_folders, lines_frame, sale
 from test_incremental import batches, published_warehouse
 from tessera.plans import incremental as inc
 from tessera.plans.warehouse import PUBLISHED_NAMES, SCHEMAS, published_paths
@@ -25,16 +25,16 @@ def arrivals(spark):
     b1, b2, b3 = batches()
     bad = delivery("w.csv", dt.datetime(2024, 4, 5, 9), HEADER, [sale()[:30], sale(ship="pending")], 80)
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    return [b1, b2, b3, bad], delivery_files(spark, [b1, b2, b3, bad], folder)
+    return [b1, b2, b3, bad], delivery_folders(spark, [b1, b2, b3, bad], folder)
 
 
 def test_bronze_stream_equals_batch_across_restart_and_crash(spark, arrivals, monkeypatch):
     deliveries, files = arrivals
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing, ckpt, store_root = f"{root}/landing", f"{root}/ckpt", f"{root}/store"
-    arrive(files[:2], landing, 0)
+    arrive(spark, files[:2], landing)
     stream_ingest.run_bronze_stream(spark, landing, store_root, ckpt)
-    arrive(files[2:], landing, 2)
+    arrive(spark, files[2:], landing)
     real_publish = TableStore.publish
     state = {"n": 0}
 
@@ -67,9 +67,9 @@ def test_incremental_stream_equals_batch_load(spark, arrivals):
     store = TableStore(spark, f"{root}/store")
     inc.ensure_published(store, published_paths(source))
     landing = f"{root}/landing"
-    arrive(files[:1], landing, 0)
+    arrive(spark, files[:1], landing)
     stream_load.run_incremental_stream(spark, landing, store, f"{root}/ckpt")
-    arrive(files[1:], landing, 1)
+    arrive(spark, files[1:], landing)
     stream_load.run_incremental_stream(spark, landing, store, f"{root}/ckpt")
 
     whole = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
@@ -132,11 +132,11 @@ def test_daily_revenue_stream_batch_and_brute_force_agree(spark):
     assert got == expected
 
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    files = delivery_files(spark, deliveries, folder)
+    files = delivery_folders(spark, deliveries, folder)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    arrive(files[:2], f"{root}/landing", 0)
+    arrive(spark, files[:2], f"{root}/landing")
     daily_revenue.run_daily_revenue_stream(spark, f"{root}/landing", f"{root}/store", f"{root}/ckpt")
-    arrive(files[2:], f"{root}/landing", 2)
+    arrive(spark, files[2:], f"{root}/landing")
     store = daily_revenue.run_daily_revenue_stream(spark, f"{root}/landing", f"{root}/store", f"{root}/ckpt")
     streamed = {r[0]: tuple(r[1:]) for r in rows_of(daily_revenue.stream_result(store), cols)}
     assert streamed == expected
