@@ -42,6 +42,7 @@ DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 # Deliveries up to this number are bound to their lines without a shuffle: about 2 MB.
 BROADCAST_HEADERS = 10_000
+HEADER_COPIES = 32
 
 
 def strip_cr(line: Column) -> Column:
@@ -117,9 +118,14 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
         "file_name", "received_at", "line_no", strip_cr(F.col("line")).alias("line")
     )
     headers = delivery_headers(lines)
+    keys = ["file_name", "received_at"]
     if headers.count() <= BROADCAST_HEADERS:
         headers = F.broadcast(headers)  # the lines stay where they are
-    joined = data.join(headers, ["file_name", "received_at"], "left")
+    else:  # a large delivery's lines meet several copies of its header
+        keys.append("_copy")
+        data = data.withColumn("_copy", F.pmod("line_no", F.lit(HEADER_COPIES)))
+        headers = headers.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(HEADER_COPIES - 1))))
+    joined = data.join(headers, keys, "left")
     fields = F.when(well_formed(F.col("line")), split_fields(F.col("line")))
     positions = [_position_column(c) for c in SHEET_COLUMNS]
     # The split is produced by a one-row generator: a later filter on the

@@ -8,6 +8,7 @@ import decimal
 from extract_fixture import HEADER, OLD_HEADER, delivery, lines_dir, lines_frame, old_sale, sale
 from tessera.plans import extract_jobs
 from tessera.plans import incremental as inc
+from tessera.sources import extract
 
 D = decimal.Decimal
 T0 = dt.datetime(2024, 4, 2, 9, 0)
@@ -82,6 +83,16 @@ def test_quarantine_summary_and_bad_casts(spark):
     assert silver.count() == 1 and dict(silver.dtypes)["purchase_date"] == "date"
 
 
+def test_lines_of_many_deliveries_find_their_headers(spark, monkeypatch):
+    rows = delivery("a.csv", T0, HEADER, [sale(price=f"{n}.00") for n in range(1, 70)], 1)
+    rows += delivery("b.csv", T0, OLD_HEADER, [old_sale(), sale()], 100)
+    lines = lines_frame(spark, rows)
+    landed = lambda: sorted(map(str, extract.parse_deliveries(lines).collect()))
+    few = landed()
+    monkeypatch.setattr(extract, "BROADCAST_HEADERS", 0)
+    assert landed() == few and len(few) == 71
+
+
 def test_redelivered_files(spark):
     t1 = T0 + dt.timedelta(hours=5)
     rows = delivery("e.csv", T0, HEADER, [sale()], 1) + delivery("e.csv", t1, HEADER, [sale()], 10)
