@@ -68,3 +68,16 @@ def test_few_missing_keys_go_to_the_sales(spark, sf001):
         assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_repeated_sales_are_found_by_a_hash(spark, sf001):
+    plan = sheet_profile.find_duplicate_sales(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi, (_h#" in plan
+
+
+def test_redelivered_lines_are_reduced_before_they_meet_their_deliveries(spark, sf001):
+    plan = extract_jobs.redelivered_files(spark, sf001)._jdf.queryExecution().optimizedPlan()
+    joins = [line for line in plan.toString().splitlines() if "Join Inner" in line]
+    assert len(joins) == 1 and "line_no" not in joins[0]
+    top = plan.children().head()
+    assert "line_no" not in str(top.children().apply(1).output())
