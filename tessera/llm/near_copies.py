@@ -1,6 +1,6 @@
 """Groups of near copies: an exact join on the Jaccard similarity of word shingles.
 
-Two sets that are 85 % alike differ in few shingles. Their hash space is cut
+Two sets that are 80 % alike or more differ in few shingles. Their hash space is cut
 into more segments than that, so at least one segment holds the same shingles
 in both: sets meet on the hash of each segment's content. How many segments
 there are depends on the size band of the larger set. Where it costs less,
@@ -27,16 +27,28 @@ from tessera.llm.words import BASE, hashed_words, mixed, shingles, word_bytes
 from tessera.sources.tables import read_table
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-WORDS = 4  # in a shingle
-ALIKE = 85  # per cent
+WORDS = 4  # in a shingle, unless the caller says otherwise
+ALIKE = 85  # per cent, likewise
 BAND = 1.5  # ratio of a size band's ends
 SKETCH = 512  # bits
 CELL = 4096  # rows of a bucket that are compared at once
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def most_apart(sizes: int | np.ndarray) -> int | np.ndarray:
+def settled(df: DataFrame, label: str) -> DataFrame:
+    """The rows as written(), without the files of their shuffles, which together are several times the input."""
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        return written(df, label)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
+
+
+def most_apart(sizes: int | np.ndarray, percent: int = ALIKE) -> int | np.ndarray:
     """How many shingles may lie in one set only, for sets with so many in sum."""
-    return (100 - ALIKE) * sizes // (100 + ALIKE)
+    return (100 - percent) * sizes // (100 + percent)
 
 
 @lru_cache(maxsize=None)
@@ -52,15 +64,15 @@ def band_of(size: int) -> int:
 
 
 @lru_cache(maxsize=None)
-def allocation(band: int) -> tuple[int, int, bool]:
+def allocation(band: int, percent: int = ALIKE) -> tuple[int, int, bool]:
     """Segments of a band, how many may be empty in a set, and whether one shingle is also left out.
 
     The cost counts index rows, and for half-alike sets the chance to meet in
     vain, each worth fifty rows.
     """
     low, high = band_start(band), band_start(band + 1) - 1
-    apart = most_apart(2 * high)
-    empty = (apart + 1) * exp(-low * ALIKE / 100 / (apart + 1))
+    apart = most_apart(2 * high, percent)
+    empty = (apart + 1) * exp(-low * percent / 100 / (apart + 1))
     spare = ceil(empty + 3 * sqrt(empty))
     whole, halves = apart + 1 + spare, apart // 2 + 1
     cost_whole = whole + 50 * whole * 0.5 ** (low / whole)
@@ -68,13 +80,13 @@ def allocation(band: int) -> tuple[int, int, bool]:
     return (whole, spare, False) if cost_whole <= cost_left_out else (halves, 0, True)
 
 
-def signatures(members: np.ndarray) -> np.ndarray:
+def signatures(members: np.ndarray, percent: int = ALIKE) -> np.ndarray:
     """Hashes on which a set meets every set that is alike enough."""
     size = len(members)
     out = []
     values, place = mixed(members), members ^ (members >> np.uint64(32))
-    for band in range(band_of(size), band_of(size * 100 // ALIKE) + 1) if size > 1 else ():
-        segments, spare, left_out = allocation(band)
+    for band in range(band_of(size), band_of(size * 100 // percent) + 1) if size > 1 else ():
+        segments, spare, left_out = allocation(band, percent)
         at = (mixed(place + np.uint64(band)) % np.uint64(segments)).astype(np.int64)
         order = np.argsort(at, kind="stable")
         counts = np.bincount(at, minlength=segments)
@@ -102,43 +114,43 @@ def sketch(members: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
-def sets_of(texts: pa.StringArray) -> Iterator[np.ndarray]:
+def sets_of(texts: pa.StringArray, words: int) -> Iterator[np.ndarray]:
     """Each text's sorted distinct shingles; the whole sequence as one for fewer words."""
     for _, ends, hashes in hashed_words(texts, word_bytes(WHITE_SPACE)):
-        full = shingles(hashes, WORDS) + np.uint64(WORDS)
+        full = shingles(hashes, words) + np.uint64(words)
         for start, end in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
             n = end - start
-            if n < WORDS:
+            if n < words:
                 yield shingles(hashes[start:end], n) + np.uint64(n) if n else hashes[:0]
                 continue
-            own = np.sort(full[start : end - WORDS + 1])
+            own = np.sort(full[start : end - words + 1])
             yield own[np.append(True, own[1:] != own[:-1])]
 
 
-def set_names(documents: DataFrame) -> DataFrame:
+def set_names(documents: DataFrame, words: int) -> DataFrame:
     """id, n_shingles and node, the name of the document's set; documents without words have no node."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(s), name_of(s) if len(s) else None) for s in sets_of(batch.column("text"))]
+            found = [(len(s), name_of(s) if len(s) else None) for s in sets_of(batch.column("text"), words)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.int64())], ["id", "n_shingles", "node"])
 
     kind = documents.schema["id"].dataType.simpleString()
-    return written(documents.select("id", "text").mapInArrow(run, f"id {kind}, n_shingles long, node long"), "names")
+    return settled(documents.select("id", "text").mapInArrow(run, f"id {kind}, n_shingles long, node long"), "names")
 
 
-def index_rows(documents: DataFrame) -> DataFrame:
+def index_rows(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """signature and node; a set that a task meets again is entered once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             parts, nodes, held = [], [], 0
-            for members in sets_of(batch.column("text")):
+            for members in sets_of(batch.column("text"), words):
                 if (name := name_of(members)) in seen:
                     continue
                 seen.add(name)
-                parts.append(signatures(members))
+                parts.append(signatures(members, percent))
                 nodes.append(name)
                 held += len(parts[-1])
                 if held > 200_000:
@@ -183,10 +195,10 @@ def meetings(index: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (signature, node, first)], ["signature", "node", "first"])
 
     ordered = index.repartition("signature").sortWithinPartitions("signature", "node")
-    return written(ordered.mapInArrow(run, "signature long, node long, first long"), "meetings")
+    return settled(ordered.mapInArrow(run, "signature long, node long, first long"), "meetings")
 
 
-def sets_that_met(documents: DataFrame, met: DataFrame) -> DataFrame:
+def sets_that_met(documents: DataFrame, met: DataFrame, words: int) -> DataFrame:
     """node, n_shingles, members (sorted, as bytes) and sketch of every node in `met`."""
     bits = documents.sparkSession.sparkContext.broadcast(presence(met, "node"))
 
@@ -194,7 +206,7 @@ def sets_that_met(documents: DataFrame, met: DataFrame) -> DataFrame:
         seen: set[int] = set()
         for batch in batches:
             found = []
-            for members in sets_of(batch.column("text")):
+            for members in sets_of(batch.column("text"), words):
                 name = name_of(members)
                 if name not in seen and may_hold(bits.value, np.array([name], dtype=np.int64).view(np.uint64))[0]:
                     seen.add(name)
@@ -203,10 +215,10 @@ def sets_that_met(documents: DataFrame, met: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(found, pa.schema([("node", pa.int64()), ("n_shingles", pa.int64()), ("members", pa.binary()), ("sketch", pa.binary())]))
 
     rows = documents.select("text").mapInArrow(run, "node long, n_shingles long, members binary, sketch binary")
-    return written(rows.dropDuplicates(["node"]), "sets")
+    return settled(rows.dropDuplicates(["node"]), "sets")
 
 
-def alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose sets are alike enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,14 +227,14 @@ def alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
                 a, b = (np.frombuffer(v.as_py(), dtype=np.uint64) for v in (x, y))
                 common = len(a) + len(b) - len(np.union1d(a, b))
-                keep.append(100 * common >= ALIKE * (len(a) + len(b) - common))
+                keep.append(100 * common >= percent * (len(a) + len(b) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     own = lambda node, members: sets.select(F.col("node").alias(node), F.col("members").alias(members))
-    return written(pairs.join(own("a", "x"), "a").join(own("b", "y"), "b").mapInArrow(run, "a long, b long"), "links")
+    return settled(pairs.join(own("a", "x"), "a").join(own("b", "y"), "b").mapInArrow(run, "a long, b long"), "links")
 
 
-def open_pairs(met: DataFrame, sets: DataFrame, labels: DataFrame, nearest: bool) -> DataFrame:
+def open_pairs(met: DataFrame, sets: DataFrame, labels: DataFrame, nearest: bool, percent: int) -> DataFrame:
     """Pairs that met, aren't known to be connected and by size and sketch may be alike.
 
     With nearest=True only each set's nearest candidate of its bucket. A large
@@ -234,7 +246,7 @@ def open_pairs(met: DataFrame, sets: DataFrame, labels: DataFrame, nearest: bool
         named.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("size"))
         .where("low <> high").select("signature", F.ceil(F.col("size") / CELL).cast("int").alias("parts"))
     )
-    mixed_buckets = written(mixed_buckets, "buckets")
+    mixed_buckets = settled(mixed_buckets, "buckets")
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     cells = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda j: F.least(part, j) * F.col("parts") + F.greatest(part, j))
     rows = (
@@ -252,14 +264,14 @@ def open_pairs(met: DataFrame, sets: DataFrame, labels: DataFrame, nearest: bool
             cuts = np.flatnonzero((signature[1:] != signature[:-1]) | (cell[1:] != cell[:-1])) + 1
             held = table.slice(cuts[-1] if len(cuts) else 0)
             if len(cuts):
-                yield candidates(table.slice(0, cuts[-1]), np.append(0, cuts), nearest)
+                yield candidates(table.slice(0, cuts[-1]), np.append(0, cuts), nearest, percent)
         if held is not None and len(held):
-            yield candidates(held, np.array([0, len(held)]), nearest)
+            yield candidates(held, np.array([0, len(held)]), nearest, percent)
 
-    return written(rows.mapInArrow(run, "a long, b long").distinct(), "pairs")
+    return settled(rows.mapInArrow(run, "a long, b long").distinct(), "pairs")
 
 
-def candidates(table: pa.Table, cuts: np.ndarray, nearest: bool) -> pa.RecordBatch:
+def candidates(table: pa.Table, cuts: np.ndarray, nearest: bool, percent: int) -> pa.RecordBatch:
     node, label, size = (table[c].to_numpy() for c in ("node", "label", "n_shingles"))
     bits = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint64).reshape(len(node), -1)
     found = []
@@ -270,7 +282,7 @@ def candidates(table: pa.Table, cuts: np.ndarray, nearest: bool) -> pa.RecordBat
             for column in range(bits.shape[1]):
                 apart += np.bitwise_count(bits[i, column, None] ^ bits[None, j, column])
             a, b = size[i, None], size[None, j]
-            fits = (label[i, None] != label[None, j]) & (apart <= most_apart(a + b)) & (100 * np.minimum(a, b) >= ALIKE * np.maximum(a, b))
+            fits = (label[i, None] != label[None, j]) & (apart <= most_apart(a + b, percent)) & (100 * np.minimum(a, b) >= percent * np.maximum(a, b))
             if nearest:
                 at = np.where(fits, apart, SKETCH + 1).argmin(axis=1)
                 x = np.flatnonzero(fits[np.arange(len(at)), at])
@@ -282,44 +294,49 @@ def candidates(table: pa.Table, cuts: np.ndarray, nearest: bool) -> pa.RecordBat
     return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
 
-def near_copies(documents: DataFrame) -> DataFrame:
+def near_copies(documents: DataFrame, words: int = WORDS, percent: int = ALIKE) -> DataFrame:
     """id, n_shingles and component_id for every row of `documents` (id of an orderable type, text).
 
+    Documents are linked if the Jaccard similarity of their shingles of so
+    many `words` is at least `percent`.
     component_id is the smallest id that the document is connected with by
     links, itself included. Null and wordless texts have no shingles and stay
     alone. Documents with equal sets are linked, so repeated rows share a
     component; null ids count as the smallest only among themselves.
     """
-    names = set_names(documents)
-    met = meetings(index_rows(documents))
-    sets = sets_that_met(documents, met)
+    names = set_names(documents, words)
+    met = meetings(index_rows(documents, words, percent))
+    sets = sets_that_met(documents, met, words)
     voted = met.where("node <> first").groupBy("node", "first").count().groupBy("node").agg(F.max_by("first", F.struct("count", "first")).alias("first"))
-    links = alike(voted.select(F.col("first").alias("a"), F.col("node").alias("b")), sets)
-    labels = written(components(links), "labels")
+    links = alike(voted.select(F.col("first").alias("a"), F.col("node").alias("b")), sets, percent)
+    labels = settled(components(links), "labels")
     for nearest in (True, False):
-        pairs = open_pairs(met, sets, labels, nearest)
+        pairs = open_pairs(met, sets, labels, nearest, percent)
         if pairs.isEmpty():
             break
-        links = links.union(alike(pairs, sets))
-        labels = written(components(links), "labels")
+        links = links.union(alike(pairs, sets, percent))
+        labels = settled(components(links), "labels")
     own = names.where("node is not null").groupBy("node").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("copies"))
-    named = written(own.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")), "nodes")
+    named = settled(own.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")), "nodes")
     least = named.groupBy("label").agg(F.min("least").alias("component_id"), F.count(F.lit(1)).alias("size"))
     nodes = attach(named, least, "label", F.col("node"), "size", max(1, named.count())).select("node", "component_id", "copies")
-    found = attach(names, written(nodes, "nodes"), "node", F.xxhash64("id"), "copies", max(1, names.count()))
+    found = attach(names, settled(nodes, "nodes"), "node", F.xxhash64("id"), "copies", max(1, names.count()))
     return found.select("id", "n_shingles", F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of near copies of every document."""
     documents = read_table(spark, source_dir, "documents").select(F.col("doc_id").alias("id"), "text")
-    return near_copies(documents).withColumnRenamed("id", "doc_id")
+    return near_copies(documents, words=4, percent=85).withColumnRenamed("id", "doc_id")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near copies, that with the smallest id, with all its columns."""
+    """One document of each group of near copies, that with the smallest id, with all its columns.
+
+    Copies share 80 % of their runs of five words, as where a tenth of a text was replaced.
+    """
     key = F.struct(F.col("doc_id").isNull().alias("unknown"), F.col("doc_id").alias("doc"), F.xxhash64("text").alias("hash"))
-    found = near_copies(docs.select(key.alias("id"), "text"))
+    found = near_copies(docs.select(key.alias("id"), "text"), words=5, percent=80)
     kept = found.where("id = component_id").select("id.doc", "id.hash").distinct()
     same = F.col("doc_id").eqNullSafe(F.col("doc")) & (F.col("_hash") == F.col("hash"))
     joined = docs.withColumn("_hash", F.xxhash64("text")).join(kept, same)

@@ -7,6 +7,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from tessera.llm import near_copies as nc
 from tessera.llm.components import components
@@ -14,13 +15,13 @@ from tessera.llm.components import components
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def shingles(text):
+def shingles(text, n=4):
     w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(w[i : i + 4]) for i in range(max(1, len(w) - 3))} if w else set()
+    return {tuple(w[i : i + n]) for i in range(max(1, len(w) - n + 1))} if w else set()
 
 
-def groups(docs):
-    sets = [shingles(t) for _, t in docs]
+def groups(docs, n=4, percent=85):
+    sets = [shingles(t, n) for _, t in docs]
     of = list(range(len(docs)))
 
     def root(i):
@@ -30,7 +31,7 @@ def groups(docs):
 
     for i, j in combinations(range(len(docs)), 2):
         common = len(sets[i] & sets[j])
-        if common and 100 * common >= 85 * (len(sets[i]) + len(sets[j]) - common):
+        if common and 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common):
             of[root(i)] = root(j)
     least = {}
     for i, (d, _) in enumerate(docs):
@@ -64,20 +65,28 @@ def test_matches_all_pairs(spark, scratch):
     assert got == want
     kept = nc.drop_near_copies(spark, spark.read.parquet(f"{scratch}/documents.parquet"), scratch)
     assert kept.columns == ["doc_id", "text", "id", "node"]
-    assert sorted(r.doc_id for r in kept.collect()) == sorted({w[2] for w in want})
+    assert sorted(r.doc_id for r in kept.collect()) == sorted({w[2] for w in groups(docs, 5, 80)})
 
 
-def test_signatures_meet_for_every_alike_pair():
+def test_copies_with_a_tenth_replaced_go(spark, scratch):
+    base = [f"w{i}" for i in range(200)]
+    docs = [(1, " ".join(base)), (2, " ".join([*base[:180], *[f"new{i}" for i in range(20)]])), (3, " ".join(base[100:]))]
+    kept = nc.drop_near_copies(spark, spark.createDataFrame(docs, "doc_id long, text string"), scratch)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
+@pytest.mark.parametrize("percent", [85, 80])
+def test_signatures_meet_for_every_alike_pair(percent):
     rng = np.random.default_rng(3)
     for size in [*range(6, 60), 90, 150, 400, 1000]:
         for _ in range(20):
             base = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
-            apart = int(rng.integers(0, nc.most_apart(2 * size) + 1))
+            apart = int(rng.integers(0, nc.most_apart(2 * size, percent) + 1))
             new = rng.integers(0, 2**63, apart // 2, dtype=np.uint64)
             other = np.unique(np.concatenate([base[apart - apart // 2 :], new]))
             common = len(np.intersect1d(base, other))
-            if 100 * common >= 85 * (len(base) + len(other) - common):
-                assert len(np.intersect1d(nc.signatures(base), nc.signatures(other)))
+            if 100 * common >= percent * (len(base) + len(other) - common):
+                assert len(np.intersect1d(nc.signatures(base, percent), nc.signatures(other, percent)))
 
 
 def test_components_of_chains_and_stars(spark):
