@@ -2,6 +2,8 @@
 
 A sketch of the sites per line, merged by aggregation, estimates on how many
 sites the line stands. Only lines near the threshold are counted exactly.
+Copies of one text also spread its lines, so the texts and lines around a line
+decide as well.
 """
 
 from __future__ import annotations
@@ -31,33 +33,61 @@ def widespread(lines: DataFrame, min_sites: int) -> DataFrame:
     return written(spread.where(F.col("sites") > min_sites * (1 + MARGIN)).select("line").union(exact), "widespread")
 
 
+def lines_of(docs: DataFrame) -> DataFrame:
+    """One row per line that isn't blank: its place, size and hash, and the hashes of the lines before and after.
+
+    At an end of the text the hash of all its lines takes the place of the missing one.
+    """
+    parts = F.transform(F.split("text", "\n"), lambda p, i: F.struct(i.alias("at"), F.length(p).alias("size"), F.xxhash64(F.trim(F.lower(p))).alias("line"), (F.trim(p) != "").alias("full")))
+    more = F.greatest(F.size("parts") - 1, F.lit(0))
+    hashes, whole = F.col("parts")["line"], F.array(F.xxhash64(F.col("parts")["line"]))
+    return (
+        docs.select("doc_id", F.xxhash64("text").alias("hash"), F.length("text").alias("chars"), F.coalesce("source", F.lit("")).alias("site"), F.filter(parts, lambda p: p["full"]).alias("parts"))
+        .select("doc_id", "hash", "chars", "site", F.explode(F.arrays_zip("parts", F.concat(whole, F.slice(hashes, 1, more)).alias("before"), F.concat(F.slice(hashes, 2, more), whole).alias("after"))).alias("l"))
+        .select("doc_id", "hash", "chars", "site", "l.parts.at", "l.parts.size", "l.parts.line", "l.before", "l.after")
+        .where("line is not null")
+    )
+
+
+def boilerplate_lines(shared: DataFrame, min_sites: int) -> DataFrame:
+    """Those of the widespread lines that copies of a text alone don't explain.
+
+    Either `min_sites` sites have the line in texts that are for the most part
+    their own, or the lines around it are as a rule different ones.
+    """
+    counts = shared.groupBy("line").agg(
+        F.count_distinct(F.when(F.col("own"), F.col("site"))).alias("sites"),
+        F.count_distinct("before").alias("before"), F.count_distinct("after").alias("after"), F.count(F.lit(1)).alias("n"),
+    )
+    differ = F.least("before", "after")
+    return counts.where((F.col("sites") >= min_sites) | (differ >= min_sites) & (2 * differ >= F.col("n"))).select("line")
+
+
 def remove_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     """Remove lines that stand on `min_sites` different sources or more.
 
     docs: doc_id, text, source and any other columns. Returns all of them,
     with the remaining lines as `text`, and `n_removed`. Lines are compared
-    without case and outer white space; blank ones stay. A document of which
-    such lines are more than half is a copy of others rather than a text with
-    boilerplate: it stays whole, for a later step to find. Null texts stay
-    null, and null sources count as one site. Repeated rows are treated alike.
+    without case and outer white space; blank ones stay. Lines that are
+    widespread only because a text has many copies stay, for a later step to
+    find; all others go from every document. Null texts stay null, and null
+    sources count as one site. Repeated rows are treated alike.
     """
-    line = F.trim(F.lower("part"))
-    lines = written(
-        docs.select("doc_id", F.xxhash64("text").alias("hash"), F.coalesce("source", F.lit("")).alias("site"), F.posexplode(F.split("text", "\n")).alias("at", "part"))
-        .where(F.trim("part") != "")
-        .select("doc_id", "hash", "site", "at", F.length("part").alias("size"), F.xxhash64(line).alias("line")),
-        "lines",
+    lines = written(lines_of(docs), "lines")
+    shared = written(
+        lines.join(widespread(lines.select("line", "site"), min_sites), "line")
+        .groupBy("doc_id", "hash", "chars", "site").agg(F.collect_set(F.struct("at", "size", "line", "before", "after")).alias("found"))
+        .withColumn("own", 2 * F.aggregate("found", F.lit(0), lambda s, r: s + r["size"]) <= F.col("chars"))
+        .select("doc_id", "hash", "site", "own", F.inline("found")),
+        "shared",
     )
     found = (
-        lines.join(widespread(lines.select("line", "site"), min_sites), "line")
-        .groupBy(F.col("doc_id").alias("_doc"), F.col("hash").alias("_hash"))
-        .agg(F.collect_set(F.struct("at", "size")).alias("_removed"))
-        .withColumn("_size", F.aggregate("_removed", F.lit(0), lambda s, r: s + r["size"]))
+        shared.join(written(boilerplate_lines(shared, min_sites), "boilerplate"), "line")
+        .groupBy(F.col("doc_id").alias("_doc"), F.col("hash").alias("_hash")).agg(F.collect_set("at").alias("_at"))
     )
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_own") == F.col("_hash"))
-    removed = F.when(2 * F.col("_size") <= F.length("text"), F.col("_removed")["at"])
     rest = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_at", i)), "\n")
-    joined = docs.withColumn("_own", F.xxhash64("text")).join(found, same, "left").withColumn("_at", removed)
+    joined = docs.withColumn("_own", F.xxhash64("text")).join(found, same, "left")
     columns = [F.when(F.col("_at").isNull(), F.col("text")).otherwise(rest).alias("text") if c == "text" else c for c in docs.columns]
     return joined.select(*columns, F.when(F.col("_at").isNull(), 0).otherwise(F.size("_at")).alias("n_removed"))
 

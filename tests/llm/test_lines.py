@@ -30,6 +30,19 @@ def test_lines_of_many_sites_go(spark):
     assert sorted(((r.doc_id, r.text, r.source, r.n_removed) for r in got.collect()), key=str) == sorted(want, key=str)
 
 
+def test_texts_of_mostly_boilerplate_are_cleaned(spark):
+    licence = [f"Clause {j} of a licence that many different sites show in full." for j in range(3)]
+    article = [f"Part {j} of an article that many sites print under their own name." for j in range(6)]
+    footer = "A footer that only short posts have, longer than they are."
+    texts = ["\n".join([*(own(10 * i + j) for j in range(5)), *licence]) for i in range(12)]
+    texts += ["\n".join([f"Short {i}.", *licence]) for i in range(12)]
+    texts += [f"Post {i}.\n{footer}" for i in range(12)]
+    texts += ["\n".join([f"Site {i}", *article]) for i in range(12)]
+    rows = [(i, t, f"s{i % 12}") for i, t in enumerate(texts)]
+    got = {r.doc_id: r.text for r in remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {i: "\n".join(x for x in t.split("\n") if x not in [*licence, footer]) for i, t, _ in rows}
+
+
 def test_spread_is_exact_near_the_threshold(spark):
     rows = [(line, f"s{i}") for line, sites in enumerate((95, 99, 100, 101, 130, 5)) for i in range(sites)] * 2
     got = widespread(spark.createDataFrame(rows, "line long, site string"), 100)
