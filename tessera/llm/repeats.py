@@ -1,8 +1,9 @@
 """Passages that several documents hold, removed from all but the first.
 
-Texts are cut into lines, and lines after the ends of sentences. Units that
-are equal but for case and white space have the same digest; of each, the
-occurrence in the document with the smallest id stays.
+Texts are cut into lines, and lines after the ends of sentences. Short
+sentences are taken together with those around them. Units that are equal but
+for case and white space have the same digest; of each, the occurrence in the
+document with the smallest id stays.
 """
 
 from __future__ import annotations
@@ -19,20 +20,50 @@ from pyspark.sql import functions as F
 from tessera.llm.shared import written
 from tessera.sources.tables import read_table
 
-UNIT = re.compile(r"[^.!?\n]*[.!?\n]+[^\S\n]*|[^.!?\n]+")
+# Scripts without spaces between words: Chinese and Japanese, with about two
+# characters in a word, and Thai, Lao, Burmese and Khmer, with about four.
+# Thai and Lao put a space where a sentence ends.
+WORD = re.compile(
+    r"[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]{1,2}|[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]{1,4}"
+    r"|[^\s\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]+"
+)
+END = re.compile(r"[.!?\n。！？｡।؟۔။។]+[^\S\n]*|(?<=[\u0e00-\u0eff])[^\S\n]+")
 UNITS = "start int, end int, high long, low long, again boolean"
 REMOVED = "array<struct<start:int,end:int,kept_in:bigint>>"
 
 
+def n_words(text: str) -> int:
+    return len(text.split()) if text.isascii() else len(WORD.findall(text))
+
+
 def units(text: str, min_words: int) -> Iterator[tuple[int, int, int, bool]]:
-    """Start, end, digest of 128 bits, and whether the text had it before, for units of enough words."""
-    seen = set()
-    for m in UNIT.finditer(text):
-        words = m[0].lower().split()
-        if len(words) >= min_words:
-            digest = xxhash.xxh3_128_intdigest(" ".join(words).encode("utf-8", "surrogatepass"))
-            yield m.start(), m.end(), digest, digest in seen
-            seen.add(digest)
+    """Start, end, digest of 128 bits, and whether the text had it before, for units of enough words.
+
+    From every sentence on, and up to every sentence, the fewest sentences
+    with enough words are a unit. So units may overlap, but neither their
+    starts nor their ends ever go back.
+    """
+    starts, ends, parts, sizes = [], [], [], []
+    begin = 0
+    for end in (*(m.end() for m in END.finditer(text)), len(text)):
+        if words := text[begin:end].lower().split():
+            starts.append(begin)
+            ends.append(end)
+            parts.append(" ".join(words))
+            sizes.append(n_words(parts[-1]))
+        begin = end
+    seen: dict[int, int] = {}
+    first = held = 0  # the sentence after the last one that began a unit, and the words from there on
+    for last, size in enumerate(sizes):
+        held += size
+        begins = []
+        while first <= last and held >= min_words:
+            begins.append(first)
+            held -= sizes[first]
+            first += 1
+        for i in begins or [first - 1] * (first > 0):
+            digest = xxhash.xxh3_128_intdigest(" ".join(parts[i : last + 1]).encode("utf-8", "surrogatepass"))
+            yield starts[i], ends[last], digest, starts[i] >= seen.setdefault(digest, ends[last])
 
 
 def unit_rows(documents: DataFrame, min_words: int) -> DataFrame:
@@ -60,8 +91,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 5) -> DataFrame:
 
     docs: doc_id long, text and any other columns. Returns all of them, with
     what remains as `text`, and `removed`: start and end of each removed
-    passage in the original text (code points, end exclusive), and the
-    document that keeps it. Units of fewer than `min_words` words stay. Null
+    passage in the original text (code points, end exclusive), and the first
+    document that holds it. Passages of fewer than `min_words` words stay. Null
     texts stay null; rows without an id come last in rank, and rows that
     share an id keep what they have in common.
     """
@@ -82,14 +113,19 @@ def remove_repeats(docs: DataFrame, min_words: int = 5) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
+            texts, gone = [], []
             for text, removed in zip(batch.column("text"), batch.column("removed"), strict=True):
-                whole, spans = text.as_py(), removed.as_py()
+                whole, spans, done = text.as_py(), [], 0
+                for s in removed.as_py():
+                    if s["end"] > done:
+                        spans.append(s | {"start": max(s["start"], done)})
+                        done = s["end"]
                 if spans:
                     edges = [0, *(e for s in spans for e in (s["start"], s["end"])), len(whole)]
                     whole = "".join(whole[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
                 texts.append(whole)
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string()), batch.column("removed")], ["row", "text", "removed"])
+                gone.append(spans)
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string()), pa.array(gone, batch.schema.field("removed").type)], ["row", "text", "removed"])
 
     kept = packed.mapInArrow(cut, f"row {packed.schema['row'].dataType.simpleString()}, text string, removed {REMOVED}")
     return kept.select(*["text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns], "removed")

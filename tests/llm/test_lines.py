@@ -75,3 +75,16 @@ def test_repeated_passages_stay_once(spark, scratch):
     odd = spark.createDataFrame([(None, passage), (None, passage), (3, passage)], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.text) for r in remove_repeats(odd).collect()) == [(0, ""), (0, ""), (3, passage)]
     assert remove_repeats(odd.limit(0)).count() == 0
+
+
+def test_passages_of_short_sentences_go(spark):
+    short = "He came. He saw. Nobody won. So it goes. It rained. Then."
+    chinese = "今天天气很好我们去公园散步。"
+    thai = "วันนี้อากาศดีมากเราไปเดินเล่น"
+    rows = [
+        (1, short), (2, short), (3, f"All new here. {short} And now on."), (4, f"{chinese}然后回家。"), (5, f"他说。{chinese}"),
+        (6, f"{thai} จบ"), (7, f"ใหม่ {thai}"), (8, "No. " * 7), (9, "Too short. Yes."), (10, "Too short. Yes."),
+    ]
+    got = {r.doc_id: r for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {d: r.text for d, r in got.items()} == dict(rows) | {2: "", 3: "All new here. And now on.", 5: "他说。", 7: "ใหม่ "}
+    assert all(a.end <= b.start for r in got.values() for a, b in zip(r.removed, r.removed[1:]))
