@@ -19,17 +19,20 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from tessera.llm.shared import written
 from tessera.llm.tokens import byte_of_letter
 from tessera.sources.tables import read_table
 
 WHITE = "\t-\r \x85\xa0  -     　"
+WHITE_SPACE = frozenset(chr(c) for c in range(0x3001) if re.match(f"[{WHITE}]", chr(c)))
+# The public split pattern of byte-level vocabularies.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # From a space or line end up to the next one that follows a letter or sign.
 SEGMENT = f"[ \n][{WHITE}]*[^{WHITE}]*(?:(?![ \n])[{WHITE}]+[^{WHITE}]*)*"
 BLOCK_BITS = 12
@@ -50,21 +53,26 @@ class Segments:
 
     No token of either kind reaches over a space or line end that follows a
     letter or sign, so texts are cut there. Vocabularies for which that
-    doesn't hold take each text as one stretch.
+    doesn't hold take each text as one stretch. The byte-level vocabulary must
+    number its tokens in the order in which they are merged.
     """
 
-    def __init__(self, byte_level: bytes, pieces: bytes, most: int = 250_000):
+    def __init__(self, byte_level: bytes, pieces: bytes, most: int = 400_000):
         self.most = most
-        self.a = Tokenizer.from_str(byte_level.decode())
-        self.a.encode_special_tokens = True
-        letters = byte_of_letter()
-        vocabulary = json.loads(byte_level)["model"]["vocab"]
-        self.a_bytes = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items()}
+        letters, model = byte_of_letter(), json.loads(byte_level)
+        special = {t["id"] for t in model["added_tokens"]}
+        ranks = {bytes(letters[c] for c in token): i for token, i in model["model"]["vocab"].items() if i not in special}
+        self.a = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_ordinary
         self.b = SentencePieceProcessor(model_proto=pieces)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [
-            bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)
-        ]
+        b_bytes = [bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
+        a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            a_bytes[i] = token
+        self.spelling = a_bytes, b_bytes
+        self.size = [np.array([len(t) for t in own]) for own in self.spelling]
+        # A token's number with what follows it in the listing: more of its side, the other side or next group, the next segment.
+        self.listed = [f"{i}{end}" for own, after in ((a_bytes, ",|"), (b_bytes, ",;\n")) for end in after for i in range(len(own))]
         apart = not any(re.search("[^▁]▁|\n", n) for n in names)
         self.cut = re.compile(SEGMENT).findall if apart else lambda text: [text]
         self.space = self.b.piece_to_id("▁")
@@ -78,46 +86,62 @@ class Segments:
         self.links = array("q")  # of all segments, one after the other
         self.ends = array("q", [0])
 
-    def encoded(self, segment: str) -> tuple[list[int], list[int]]:
+    def encoded(self, text: str) -> tuple[list[int], list[int]]:
         """Token ids of both kinds. The second tokenizer puts a space before what it gets."""
-        a = self.a.encode(segment, add_special_tokens=False).ids
-        if segment[0] == " ":
-            return a, self.b.encode(segment[1:]) or [self.space]
-        return a, self.b.encode(segment)[1:]
-
-    def add(self, segment: str) -> int:
-        number = self.ids[segment] = len(self.groups)
-        a, b = self.encoded(segment)
-        raw = segment.encode()
-        x, y = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(x) != raw or b"".join(y) != raw:
-            self.broken.add(number)
-        groups, links, i, j = [], 0, 0, 0
-        first_i, first_j, end_i, end_j = 0, 0, len(x[0]), len(y[0]) if y else 0
-        while i < len(a) and j < len(b):
-            self.links.append(a[i] << 32 | b[j])
-            links += 1
-            up, down = end_i <= end_j, end_j <= end_i
-            if up:
-                i += 1
-                end_i += len(x[i]) if i < len(x) else 0
-            if down:
-                j += 1
-                end_j += len(y[j]) if j < len(y) else 0
-            if up and down:
-                groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-                first_i, first_j = i, j
-        self.groups.append(";".join(groups))
-        self.counts.extend((len(a), len(b), len(groups), links))
-        self.ends.append(len(self.links))
-        return number
+        if text[0] == " ":
+            return self.a(text), self.b.encode(text[1:]) or [self.space]
+        return self.a(text), self.b.encode(text)[1:]
+
+    def add(self, segments: list[str]) -> None:
+        """Work out new segments, together where each ends in a letter or sign."""
+        alone = [s for s in segments if s[-1] in WHITE_SPACE]
+        together = [s for s in segments if s[-1] not in WHITE_SPACE] if alone else segments
+        for run in ([together] if together else []) + [[s] for s in alone]:
+            if not self.align(run):
+                for segment in run if len(run) > 1 else ():
+                    self.align([segment])
+
+    def align(self, run: list[str]) -> bool:
+        """Enter a run of segments; False if its tokens don't spell it out, when a single segment is entered as broken."""
+        raw = "".join(run).encode()
+        tokens = self.encoded("".join(run))
+        if any(b"".join([own[i] for i in ids]) != raw for own, ids in zip(self.spelling, tokens, strict=True)):
+            if len(run) == 1:
+                self.ids[run[0]] = len(self.groups)
+                self.broken.add(len(self.groups))
+                self.groups.append("")
+                self.counts.extend((0, 0, 0, 0))
+                self.ends.append(len(self.links))
+            return False
+        a, b = (np.array(ids, dtype=np.int64) for ids in tokens)
+        end_a, end_b = (np.cumsum(size[ids]) for size, ids in zip(self.size, (a, b), strict=True))
+        # Tokens overlap in the bytes up to one end of either, and in no others.
+        ends = np.union1d(end_a, end_b)
+        at_a, at_b = np.searchsorted(end_a, ends), np.searchsorted(end_b, ends)
+        both = np.intersect1d(end_a, end_b, assume_unique=True)
+        segment_ends = np.cumsum([len(s.encode()) for s in run])
+        upto = np.stack([np.searchsorted(e, segment_ends, "right") for e in (end_a, end_b, both, ends)], axis=1)
+        self.counts.frombytes(np.diff(upto, axis=0, prepend=0).astype(np.int64).tobytes())
+        self.ends.frombytes((len(self.links) + upto[:, 3]).astype(np.int64).tobytes())
+        self.links.frombytes((a[at_a] << 32 | b[at_b]).tobytes())
+        n_a, n_b = len(self.size[0]), len(self.size[1])
+        last_b = np.isin(end_b, both, assume_unique=True).astype(np.int64) + np.isin(end_b, segment_ends, assume_unique=True)
+        code = np.concatenate([a + n_a * np.isin(end_a, both, assume_unique=True), 2 * n_a + b + n_b * last_b])
+        group = np.concatenate([2 * np.searchsorted(both, end_a), 2 * np.searchsorted(both, end_b) + 1])
+        text = "".join([self.listed[i] for i in code[np.argsort(group, kind="stable")].tolist()])
+        self.ids.update(zip(run, range(len(self.groups), len(self.groups) + len(run)), strict=True))
+        self.groups += text[:-1].split("\n")
+        return True
 
     def of(self, text: str | None) -> list[int]:
         """The numbers of a text's segments; none for a text that the tokens don't spell out."""
         if not text:
             return []
         found = self.cut(" " + text)
-        numbers = [self.ids[s] if s in self.ids else self.add(s) for s in found]
+        numbers = [self.ids.get(s) for s in found]
+        if None in numbers:
+            self.add(list(dict.fromkeys([s for s, n in zip(found, numbers, strict=True) if n is None])))
+            numbers = [self.ids[s] for s in found]
         return [] if self.broken and not self.broken.isdisjoint(numbers) else numbers
 
 
