@@ -64,29 +64,29 @@ def band_of(size: int) -> int:
 
 
 @lru_cache(maxsize=None)
-def allocation(band: int, percent: int = ALIKE) -> tuple[int, int, bool]:
+def allocation(band: int, percent: int = ALIKE, crowded: float = 1.0) -> tuple[int, int, bool]:
     """Segments of a band, how many may be empty in a set, and whether one shingle is also left out.
 
-    The cost counts index rows, and for half-alike sets the chance to meet in
-    vain, each worth fifty rows.
+    The cost counts index rows, and for the `crowded` share of sets, which
+    resemble another by half, the chance to meet in vain, worth ten rows.
     """
     low, high = band_start(band), band_start(band + 1) - 1
     apart = most_apart(2 * high, percent)
     empty = (apart + 1) * exp(-low * percent / 100 / (apart + 1))
     spare = ceil(empty + 3 * sqrt(empty))
     whole, halves = apart + 1 + spare, apart // 2 + 1
-    cost_whole = whole + 50 * whole * 0.5 ** (low / whole)
-    cost_left_out = low + halves + 50 * halves * (low / halves + 1) * 0.5 ** (low / halves)
+    cost_whole = whole + 10 * crowded * whole * 0.5 ** (low / whole)
+    cost_left_out = low + halves + 10 * crowded * halves * (low / halves + 1) * 0.5 ** (low / halves)
     return (whole, spare, False) if cost_whole <= cost_left_out else (halves, 0, True)
 
 
-def signatures(members: np.ndarray, percent: int = ALIKE) -> np.ndarray:
+def signatures(members: np.ndarray, percent: int = ALIKE, crowded: float = 1.0) -> np.ndarray:
     """Hashes on which a set meets every set that is alike enough."""
     size = len(members)
     out = []
     values, place = mixed(members), members ^ (members >> np.uint64(32))
     for band in range(band_of(size), band_of(size * 100 // percent) + 1) if size > 1 else ():
-        segments, spare, left_out = allocation(band, percent)
+        segments, spare, left_out = allocation(band, percent, crowded)
         at = (mixed(place + np.uint64(band)) % np.uint64(segments)).astype(np.int64)
         order = np.argsort(at, kind="stable")
         counts = np.bincount(at, minlength=segments)
@@ -128,18 +128,26 @@ def sets_of(texts: pa.StringArray, words: int) -> Iterator[np.ndarray]:
 
 
 def set_names(documents: DataFrame, words: int) -> DataFrame:
-    """id, n_shingles and node, the name of the document's set; documents without words have no node."""
+    """id, n_shingles, node (the name of the document's set) and its least shingle; documents without words have no node."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(s), name_of(s) if len(s) else None) for s in sets_of(batch.column("text"), words)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.int64())], ["id", "n_shingles", "node"])
+            found = [(len(s), name_of(s), s[0].view(np.int64)) if len(s) else (0, None, None) for s in sets_of(batch.column("text"), words)]
+            columns = [pa.array([f[i] for f in found], pa.int64()) for i in range(3)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "n_shingles", "node", "least"])
 
     kind = documents.schema["id"].dataType.simpleString()
-    return settled(documents.select("id", "text").mapInArrow(run, f"id {kind}, n_shingles long, node long"), "names")
+    return settled(documents.select("id", "text").mapInArrow(run, f"id {kind}, n_shingles long, node long, least long"), "names")
 
 
-def index_rows(documents: DataFrame, words: int, percent: int) -> DataFrame:
+def crowded_share(names: DataFrame) -> float:
+    """The share of different sets whose least shingle another one has too, as half-alike sets do half of the time."""
+    groups = names.where("node is not null").select("least", "node").distinct().groupBy("least").count()
+    sets, shared = groups.agg(F.sum("count"), F.sum(F.when(F.col("count") > 1, F.col("count")))).first()
+    return min(1.0, 2 * (shared or 0) / sets) if sets else 0.0
+
+
+def index_rows(documents: DataFrame, words: int, percent: int, crowded: float) -> DataFrame:
     """signature and node; a set that a task meets again is entered once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +158,7 @@ def index_rows(documents: DataFrame, words: int, percent: int) -> DataFrame:
                 if (name := name_of(members)) in seen:
                     continue
                 seen.add(name)
-                parts.append(signatures(members, percent))
+                parts.append(signatures(members, percent, crowded))
                 nodes.append(name)
                 held += len(parts[-1])
                 if held > 200_000:
@@ -305,7 +313,7 @@ def near_copies(documents: DataFrame, words: int = WORDS, percent: int = ALIKE)
     component; null ids count as the smallest only among themselves.
     """
     names = set_names(documents, words)
-    met = meetings(index_rows(documents, words, percent))
+    met = meetings(index_rows(documents, words, percent, round(crowded_share(names), 2)))
     sets = sets_that_met(documents, met, words)
     voted = met.where("node <> first").groupBy("node", "first").count().groupBy("node").agg(F.max_by("first", F.struct("count", "first")).alias("first"))
     links = alike(voted.select(F.col("first").alias("a"), F.col("node").alias("b")), sets, percent)

@@ -68,6 +68,21 @@ def test_matches_all_pairs(spark, scratch):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({w[2] for w in groups(docs, 5, 80)})
 
 
+def test_both_allocations_give_the_same_groups(spark, monkeypatch):
+    assert {nc.allocation(b, 80, 1.0)[2] for b in range(6)} != {nc.allocation(b, 80, 0.0)[2] for b in range(6)}
+    rng = random.Random(9)
+    docs = []
+    for length in (20, 40, 90):
+        for _ in range(10):
+            base = [f"w{rng.randrange(900)}" for _ in range(length)]
+            docs += [(len(docs) + i, " ".join(edited(rng, base, rng.randrange(3)))) for i in range(5)]
+    df = spark.createDataFrame(docs, "id long, text string")
+    want = groups(docs, 5, 80)
+    for share in (0.0, 1.0):
+        monkeypatch.setattr(nc, "crowded_share", lambda names, share=share: share)
+        assert {tuple(r) for r in nc.near_copies(df, 5, 80).collect()} == want
+
+
 def test_copies_with_a_tenth_replaced_go(spark, scratch):
     base = [f"w{i}" for i in range(200)]
     docs = [(1, " ".join(base)), (2, " ".join([*base[:180], *[f"new{i}" for i in range(20)]])), (3, " ".join(base[100:]))]
@@ -75,8 +90,8 @@ def test_copies_with_a_tenth_replaced_go(spark, scratch):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
 
 
-@pytest.mark.parametrize("percent", [85, 80])
-def test_signatures_meet_for_every_alike_pair(percent):
+@pytest.mark.parametrize(("percent", "crowded"), [(85, 1.0), (80, 1.0), (80, 0.1), (85, 0.0)])
+def test_signatures_meet_for_every_alike_pair(percent, crowded):
     rng = np.random.default_rng(3)
     for size in [*range(6, 60), 90, 150, 400, 1000]:
         for _ in range(20):
@@ -86,7 +101,7 @@ def test_signatures_meet_for_every_alike_pair(percent):
             other = np.unique(np.concatenate([base[apart - apart // 2 :], new]))
             common = len(np.intersect1d(base, other))
             if 100 * common >= percent * (len(base) + len(other) - common):
-                assert len(np.intersect1d(nc.signatures(base, percent), nc.signatures(other, percent)))
+                assert len(np.intersect1d(nc.signatures(base, percent, crowded), nc.signatures(other, percent, crowded)))
 
 
 def test_components_of_chains_and_stars(spark):
