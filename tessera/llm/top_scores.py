@@ -58,13 +58,12 @@ def best_in_block(ids: np.ndarray, rows: np.ndarray, near: np.ndarray, query_id:
     gap = np.abs(near - query_near).max(1)
     norm = float(query @ query)
     limit = (norm + longest - gap**2) / 2 + 1e-6 * (norm + longest) + 1.0
-    size = len(ids)
     kept_ids, kept = np.empty(0, np.int64), np.empty(0, np.int64)
-    order, at = np.empty(0, np.int64), 0
-    while at < size:
-        if at >= len(order):  # sort only as much of the order as is needed
-            reach = min(size, max(step, 4 * len(order)))
-            order = np.argpartition(-limit, reach - 1)[:reach] if reach < size else np.arange(size)
+    order, at, reach, waiting = np.empty(0, np.int64), 0, step, np.arange(len(ids))
+    while at < len(order) or len(waiting):
+        if at >= len(order):  # take only as much of the order as is needed
+            split = np.argpartition(-limit[waiting], reach - 1) if reach < len(waiting) else np.arange(len(waiting))
+            order, waiting, at, reach = waiting[split[:reach]], waiting[split[reach:]], 0, 4 * reach
             order = order[np.argsort(-limit[order], kind="stable")]
         if len(kept) == k and limit[order[at]] < kept[-1]:
             break

@@ -34,6 +34,14 @@ def test_matches_all_pairs(spark, scratch):
     assert got == brute_force(rows)
 
 
+def test_thousands_of_equal_vectors(spark):
+    rng = random.Random(8)
+    rows = [(i, [1.0, 0.5] if i % 3 else [rng.randrange(9) / 8, rng.randrange(9) / 8]) for i in range(3000)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = [tuple(r) for r in top_scores.top_scores(top_scores.whole_vectors(df), "id % 50 = 0").collect()]
+    assert len(got) == len(set(got)) and set(got) == brute_force(rows)
+
+
 def test_small_blocks_give_the_same(spark, scratch):
     rng = random.Random(4)
     rows = [(i, [rng.gauss(0, 1) for _ in range(4)]) for i in range(400)]
