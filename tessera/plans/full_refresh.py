@@ -153,10 +153,25 @@ def ensure_tables(store: TableStore) -> None:
         store.publish(replace=missing)
 
 
-def gold_clear(store: TableStore) -> None:
-    """Empty the fact and the five dimensions in one publication.
+def clear_warehouse(store: TableStore, names: dict[str, str] = GOLD_NAMES) -> DataFrame:
+    """Empty the fact and the five dimensions in one publication; keys and deliveries start afresh.
 
     The segments stay on disk (nothing is deleted); they are just no longer
-    published. Keys restart at 1 with the next full refresh.
+    published. Returns removed_rows, total_rows and next_key per table, the
+    last two read back from the new publication.
     """
-    store.publish(replace={name: [] for name in GOLD_NAMES.values()})
+    before = read_store(store, names)
+    parts = [before.table(r).agg(F.lit(r).alias("role"), F.count(F.lit(1)).alias("n")) for r in ROLES]
+    removed = {row.role: row.n for row in reduce(lambda a, b: a.unionByName(b), parts).collect()}
+    applied = {name: [] for name in (LOAD_RECORD, LANDING) if store.has(name)}
+    pub = store.publish(
+        replace={names[r]: [] for r in ROLES} | applied, meta={NEXT_KEYS: {names[r]: 1 for r in ROLES if r != "calendar"}}
+    )
+    after = read_store(store, names, pub)
+    return reduce(lambda a, b: a.unionByName(b), [
+        after.table(r).agg(
+            F.lit(names[r]).alias("table_name"), F.lit(removed[r]).cast("long").alias("removed_rows"),
+            F.count(F.lit(1)).alias("total_rows"), F.lit(pub.meta[NEXT_KEYS].get(names[r])).cast("long").alias("next_key"),
+        )
+        for r in ROLES
+    ])

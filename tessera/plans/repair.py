@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import day_key
+from tessera.functions.dates import real_day
 from tessera.functions.text import fold
 from tessera.operators import calendar as cal
 from tessera.operators.checks import foreign_key_orphans, repeated_keys
@@ -45,13 +45,6 @@ def without_repeats(fact: DataFrame) -> DataFrame:
     return fact.groupBy(*values).agg(F.min("sale_id").alias("sale_id")).select(*FACT_COLUMNS)
 
 
-def real_day(key: Column) -> Column:
-    """The day that a yyyyMMdd key names, or NULL where there is no such day."""
-    text = F.lpad(key.cast("string"), 8, "0")
-    day = F.to_date(F.try_to_timestamp(text, F.lit("yyyyMMdd")))
-    return F.when(day_key(day) == key, day)
-
-
 def unknown_members(sales: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Per dimension, the distinct keys of the sales that it lacks."""
     return {

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import calendar_attributes
+from tessera.functions.dates import calendar_attributes, real_day
 from tessera.operators import checks, reports
 from tessera.plans.warehouse import PUBLISHED_NAMES, ROLES, UNIQUE_KEYS, read_published, required
 
@@ -115,34 +115,31 @@ def duplicate_fact_batches(spark: SparkSession, source_dir: str) -> DataFrame:
 def calendar_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maximal runs of missing days between the calendar's first and last day.
 
-    Consecutive present days are compared with `lag` over the calendar,
-    which is one row per day (bounded by the date range, not the sales).
+    A row's day is the one its key names; keys that name no day are ignored.
+    Each day is compared with the one before it over the calendar, which has
+    one row per day (bounded by the date range, not the sales).
     """
-    days = read_published(spark, source_dir).calendar.select("full_date").distinct()
-    prev = F.lag("full_date").over(Window.orderBy("full_date"))
-    with_prev = days.select("full_date", prev.alias("prev_day"))
-    gaps = with_prev.filter(F.datediff("full_date", "prev_day") > 1)
+    days = read_published(spark, source_dir).calendar.select(real_day(F.col("date_id")).alias("day")).filter("day IS NOT NULL").distinct()
+    gaps = days.select("day", F.lag("day").over(Window.orderBy("day")).alias("before")).filter(F.datediff("day", "before") > 1)
     return gaps.select(
-        F.date_add("prev_day", 1).alias("gap_start"),
-        F.date_sub("full_date", 1).alias("gap_end"),
-        (F.datediff("full_date", "prev_day") - 1).cast("int").alias("days"),
+        F.date_add("before", 1).alias("gap_start"),
+        F.date_sub("day", 1).alias("gap_end"),
+        (F.datediff("day", "before") - 1).cast("int").alias("days"),
     )
 
 
 def calendar_attribute_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Calendar rows whose stored attributes disagree with their own full_date."""
-    calendar = read_published(spark, source_dir).calendar
-    expected = calendar_attributes(F.col("full_date"))
-    names = ["date_id", "day_of_month", "month_number", "month_name", "quarter", "year", "weekday_name"]
-    pairs = [
-        F.struct(
-            F.lit(n).alias("column_name"),
-            F.col(n).cast("string").alias("stored"),
-            expected[n].cast("string").alias("expected"),
-        )
-        for n in names
-    ]
-    exploded = calendar.select(F.col("date_id"), F.explode(F.array(*pairs)).alias("c"))
-    return exploded.select("date_id", "c.column_name", "c.stored", "c.expected").filter(
-        ~F.col("stored").eqNullSafe(F.col("expected"))
+    """Calendar rows whose stored attributes disagree with the day that their key names.
+
+    A key that names no day gives one row, for the key itself.
+    """
+    calendar = read_published(spark, source_dir).calendar.withColumn("_day", real_day(F.col("date_id")))
+    compared = lambda name, expected: F.struct(
+        F.lit(name).alias("column_name"), F.col(name).cast("string").alias("stored"), expected.cast("string").alias("expected")
+    )
+    attributes = [compared(n, e) for n, e in calendar_attributes(F.col("_day")).items() if n != "date_id"]
+    unreal = F.array(compared("date_id", F.lit(None)))
+    pairs = calendar.select("date_id", "_day", F.explode(F.when(F.col("_day").isNull(), unreal).otherwise(F.array(*attributes))).alias("c"))
+    return pairs.filter(F.col("_day").isNull() | ~F.col("c.stored").eqNullSafe(F.col("c.expected"))).select(
+        "date_id", "c.column_name", "c.stored", "c.expected"
     )

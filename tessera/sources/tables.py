@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.schemas import EXTRACT_LINES_SCHEMA, SHEET_FIELDS
+from tessera.session import work_root
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -27,6 +28,13 @@ def read_extract_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in EXTRACT_LINES_SCHEMA.fields])
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """The rows of `df` as a Parquet table in the cluster's shared checkpoint folder."""
+    path = f"{work_root(df.sparkSession, label)}/rows.parquet"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def content_stamp(spark: SparkSession, path: str) -> tuple[int, int]:
     """(total bytes, latest modification time) of a file or folder."""
     jvm = spark.sparkContext._jvm

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fixture import five_rows, sheet_dir
 from tessera.operators.keys import assign_dense_keys
-from tessera.plans.full_refresh import SILVER, ensure_tables, gold_clear, gold_full_refresh, silver_reload
+from tessera.plans.full_refresh import SILVER, clear_warehouse, ensure_tables, gold_full_refresh, silver_reload
 from tessera.plans.warehouse import GOLD_NAMES, SCHEMAS
 from tessera.schemas import SHEET_COLUMNS, SILVER_SCHEMA
 from tessera.sources.csv import apply_defaults, bronze_from_csv, write_sales_csv
@@ -46,7 +46,7 @@ def test_ensure_tables_and_clear(spark):
     gold_full_refresh(silver, store)
     ensure_tables(store)  # existing data stays
     assert store.read(GOLD_NAMES["fact"], SCHEMAS["fact"]).count() == 5
-    gold_clear(store)
+    clear_warehouse(store)
     assert store.read(GOLD_NAMES["fact"], SCHEMAS["fact"]).count() == 0
     assert store.read(SILVER, SILVER_SCHEMA).count() == 5
 
