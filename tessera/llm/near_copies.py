@@ -114,6 +114,17 @@ def sketch(members: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
+def packed(members: np.ndarray) -> bytes:
+    """The upper six bytes of each shingle: as good as all eight for comparing two sets, and a quarter less to move."""
+    return members.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def unpacked(members: bytes) -> np.ndarray:
+    out = np.zeros((len(members) // 6, 8), dtype=np.uint8)
+    out[:, 2:] = np.frombuffer(members, dtype=np.uint8).reshape(-1, 6)
+    return out.view("<u8").reshape(-1)
+
+
 def sets_of(texts: pa.StringArray, words: int) -> Iterator[np.ndarray]:
     """Each text's sorted distinct shingles; the whole sequence as one for fewer words."""
     for _, ends, hashes in hashed_words(texts, word_bytes(WHITE_SPACE)):
@@ -207,7 +218,7 @@ def meetings(index: DataFrame) -> DataFrame:
 
 
 def sets_that_met(documents: DataFrame, met: DataFrame, words: int) -> DataFrame:
-    """node, n_shingles, members (sorted, as bytes) and sketch of every node in `met`."""
+    """node, n_shingles, members (sorted, packed) and sketch of every node in `met`."""
     bits = documents.sparkSession.sparkContext.broadcast(presence(met, "node"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,7 +229,7 @@ def sets_that_met(documents: DataFrame, met: DataFrame, words: int) -> DataFrame
                 name = name_of(members)
                 if name not in seen and may_hold(bits.value, np.array([name], dtype=np.int64).view(np.uint64))[0]:
                     seen.add(name)
-                    found.append({"node": name, "n_shingles": len(members), "members": members.tobytes(), "sketch": sketch(members)})
+                    found.append({"node": name, "n_shingles": len(members), "members": packed(members), "sketch": sketch(members)})
             if found:
                 yield pa.RecordBatch.from_pylist(found, pa.schema([("node", pa.int64()), ("n_shingles", pa.int64()), ("members", pa.binary()), ("sketch", pa.binary())]))
 
@@ -233,7 +244,7 @@ def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                a, b = (np.frombuffer(v.as_py(), dtype=np.uint64) for v in (x, y))
+                a, b = (unpacked(v.as_py()) for v in (x, y))
                 common = len(a) + len(b) - len(np.union1d(a, b))
                 keep.append(100 * common >= percent * (len(a) + len(b) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
