@@ -13,7 +13,7 @@ all its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from math import ceil, exp, sqrt
 
 import numpy as np
@@ -238,7 +238,11 @@ def sets_that_met(documents: DataFrame, met: DataFrame, words: int) -> DataFrame
 
 
 def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose sets are alike enough."""
+    """Those of the pairs (a, b) whose sets are alike enough.
+
+    A set moves once for each of its pairs. They are compared in parts, in
+    each of which no more moves than all sets together.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,7 +254,14 @@ def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     own = lambda node, members: sets.select(F.col("node").alias(node), F.col("members").alias(members))
-    return settled(pairs.join(own("a", "x"), "a").join(own("b", "y"), "b").mapInArrow(run, "a long, b long"), "links")
+    size = sets.select(F.col("node").alias("a"), "n_shingles")
+    parts = ceil((pairs.join(size, "a").agg(F.sum("n_shingles")).first()[0] or 1) / (sets.agg(F.sum("n_shingles")).first()[0] or 1))
+    part = F.pmod(F.xxhash64("a", "b"), F.lit(parts))
+    compared = [
+        settled(pairs.where(part == i).join(own("a", "x"), "a").join(own("b", "y"), "b").mapInArrow(run, "a long, b long"), "links")
+        for i in range(parts)
+    ]
+    return reduce(DataFrame.union, compared)
 
 
 def open_pairs(met: DataFrame, sets: DataFrame, labels: DataFrame, nearest: bool, percent: int) -> DataFrame:
