@@ -31,6 +31,8 @@ AROUND = frozenset(
     "disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted related "
     "replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Before such a word they say what a layout has beside the article, as in "with-sidebar".
+BESIDE = re.compile("(?<![a-z])(?:has|have|hide|no|with|without)[^a-z\\s]+[a-z]+")
 # An element of the second kind ends an open one of the first kind.
 ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"), "td": ("td th", "tr table"), "th": ("td th", "tr table"), "option": ("option", "select")}
 COMMAS = re.compile("[,،、，]")
@@ -39,8 +41,10 @@ COMMAS = re.compile("[,،、，]")
 class Page(HTMLParser):
     """Text blocks in page order, and the elements that hold them as ranges of blocks."""
 
-    def __init__(self) -> None:
+    def __init__(self, dropped: frozenset[str] = DROPPED) -> None:
         super().__init__(convert_charrefs=True)
+        self.never = dropped
+        self.in_forms = 0  # characters dropped with forms
         self.blocks: list[str] = []
         self.links: list[int] = []
         self.elements: list[dict] = []
@@ -92,9 +96,10 @@ class Page(HTMLParser):
     def is_around(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         named = dict(attrs)
         inside = any(t in ("article", "main") for t, _, _ in self.open)
-        if tag in DROPPED or tag == "header" and not inside or "hidden" in named or named.get("aria-hidden") == "true":
+        if tag in self.never or tag == "header" and not inside or "hidden" in named or named.get("aria-hidden") == "true":
             return True
-        words = set(re.split(r"[^a-z]+", " ".join((named.get(k) or "") for k in ("class", "id", "role")).lower()))
+        names = " ".join((named.get(k) or "") for k in ("class", "id", "role")).lower()
+        words = set(re.split(r"[^a-z]+", BESIDE.sub(" ", names)))
         if tag in ("html", "body", "main", "article"):
             return tag == "article" and bool(words & {"comment", "comments"})
         return tag in BLOCKS and bool(words & (AROUND - {"header"} if inside else AROUND))
@@ -135,14 +140,26 @@ class Page(HTMLParser):
             self.text.append(data)
             if any(t == "a" for t, _, _ in self.open[-4:]):
                 self.linked += len(data)
+        elif any(t == "form" for t, _, _ in self.open):
+            self.in_forms += len(data.strip())
 
 
-def main_text(html: str | None) -> str:
-    """The article's blocks, joined by an empty line; empty if the page has no text."""
-    page = Page()
+def read(html: str | None, dropped: frozenset[str]) -> Page:
+    page = Page(dropped)
     page.feed(re.sub(r"<[a-zA-Z/!?][^<>]*\Z", "", html or ""))  # a tag that breaks off
     page.close()
     page.close_from(0)
+    return page
+
+
+def main_text(html: str | None) -> str:
+    """The article's blocks, joined by an empty line; empty if the page has no text.
+
+    Forms are left out, unless most of the page's text lies in one, as where a form wraps the whole page.
+    """
+    page = read(html, DROPPED)
+    if page.in_forms > sum(map(len, page.blocks)):
+        page = read(html, DROPPED - {"form"})
     if not page.blocks:
         return ""
     sizes, links = [0, *accumulate(map(len, page.blocks))], [0, *accumulate(page.links)]

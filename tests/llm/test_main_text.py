@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tessera.llm.main_text import main_text, page_articles
 
 LONG = "A sentence, with commas, that goes on for a while, as articles do."
@@ -40,3 +42,14 @@ def test_table(spark, scratch):
     assert [(r.page_id, r.text, r.n_chars) for r in got] == [(1, LONG, len(LONG))] * 2 + [(None, "", 0)]
     spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{scratch}/none/pages.parquet")
     assert page_articles(spark, f"{scratch}/none").count() == 0
+
+
+@pytest.mark.parametrize("wrapper", [
+    '<div class="content with-sidebar">{}</div>', '<div class="post no-comments">{}</div>', '<form action="/">{}</form>',
+    '<div class="page has-sidebar"><article>{}</article></div>',
+])
+def test_layouts_named_after_what_lies_beside(wrapper):
+    article = "".join(f"<p>Sentence {i} of the article, which goes on, and on, for a while.</p>" for i in range(6))
+    beside = '<div class="sidebar"><p>Latest posts, tags, and more of them.</p></div><div class="ad">Buy now, cheap, today!</div>'
+    found = main_text(f"<html><body>{wrapper.format(article + beside)}</body></html>")
+    assert found.startswith("Sentence 0") and found.count("Sentence") == 6 and "Buy" not in found and "Latest" not in found
