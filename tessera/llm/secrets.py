@@ -12,7 +12,9 @@ share of false finds are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.shared import written
@@ -78,45 +80,61 @@ def inferred(token: Column, value: int) -> Column:
     return out
 
 
-def with_randomness(tokens: DataFrame) -> DataFrame:
-    """Add encoding and p_random: how often a random string of the encoding looks less random than `token`."""
-    n, k = F.length("token"), F.length("alphabet")
-    coded = (
-        tokens.withColumn("encoding", inferred(F.col("token"), 0))
-        .withColumn("alphabet", inferred(F.col("token"), 2))
-        .withColumn("codes", F.transform(F.split("token", ""), lambda c: F.instr("alphabet", c) - 1))
-    )
-    codes, middle = F.col("codes"), (k - 1) / 2
-    pairs = F.zip_with(F.slice("codes", 1, n - 1), F.slice("codes", 2, n - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is computed a single time, however often `use` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def statistics(token: Column, alphabet: Column) -> Column:
+    """Struct of three standard scores: uniform (chi-squared), runs and serial; each takes time linear in the length."""
+    n, k = F.length(token), F.length(alphabet)
+    middle = (k - 1) / 2
     total = lambda values: F.aggregate(values, F.lit(0.0), lambda s, x: s + x)
-    same = total(F.transform(codes, lambda c: F.size(F.filter(codes, lambda d: d == c)).cast("double")))
-    uniform = (k / n * same - n - (k - 1)) / F.sqrt(2 * (k - 1) * (1 - 1 / n))
-    changes = total(F.transform(pairs, lambda p: F.when((p["a"] > middle) != (p["b"] > middle), 1.0).otherwise(0.0)))
-    runs = (changes - (n - 1) / 2) / F.sqrt((n - 1) / 4)
-    serial = total(F.transform(pairs, lambda p: (p["a"] - middle) * (p["b"] - middle))) / ((k * k - 1) / 12) / F.sqrt(n - 1)
-    logs = F.log(F.greatest(F.lit(1e-300), above(uniform))) + sum(
-        (F.log(F.greatest(F.lit(1e-300), 2 * above(F.abs(z)))) for z in (runs, serial)), F.lit(0.0)
+    times = lambda part, text: ((F.length(text) - F.length(F.replace(text, part, F.lit("")))) / F.length(part)).cast("double")
+    same = total(F.transform(F.split(alphabet, ""), lambda c: times(c, token) * times(c, token)))
+    halves = F.call_function("translate", token, alphabet, F.concat(F.repeat(F.lit("0"), (k / 2).cast("int")), F.repeat(F.lit("1"), (k / 2).cast("int"))))
+    changes = once(halves, lambda h: times(F.lit("01"), h) + times(F.lit("10"), h))
+    codes = F.transform(F.split(token, ""), lambda c: F.instr(alphabet, c) - 1 - middle)
+    products = once(codes, lambda c: total(F.zip_with(F.slice(c, 1, n - 1), F.slice(c, 2, n - 1), lambda a, b: a * b)))
+    return F.struct(
+        ((k / n * same - n - (k - 1)) / F.sqrt(2 * (k - 1) * (1 - 1 / n))).alias("uniform"),
+        ((changes - (n - 1) / 2) / F.sqrt((n - 1) / 4)).alias("runs"),
+        (products / ((k * k - 1) / 12) / F.sqrt(n - 1)).alias("serial"),
     )
+
+
+def with_randomness(tokens: DataFrame) -> DataFrame:
+    """Add encoding and p_random: how often a random string of the encoding looks less random than `token`."""
+    token = F.col("token")
+    scores = once(inferred(token, 2), lambda alphabet: statistics(token, alphabet))
+    log = lambda p: F.log(F.greatest(F.lit(1e-300), p))
+    logs = once(scores, lambda z: log(above(z["uniform"])) + log(2 * above(F.abs(z["runs"]))) + log(2 * above(F.abs(z["serial"]))))
     # Fisher's sum of three tests: chi-squared with six degrees of freedom.
-    return coded.withColumn("p_random", F.exp(logs) * (1 - logs + logs * logs / 2)).drop("alphabet", "codes")
+    return tokens.withColumn("encoding", inferred(token, 0)).withColumn("p_random", once(logs, lambda x: F.exp(x) * (1 - x + x * x / 2)))
 
 
-def accepted_ranges(scored: DataFrame, false_share: float, bins: int = 20) -> DataFrame:
+def accepted_ranges(scored: DataFrame, false_share: float, bins: int = 20, least_tokens: int = 100) -> DataFrame:
     """For each encoding and length band, the least p_random whose finds hold at most `false_share` of false ones.
 
     Random strings spread evenly over p_random and words crowd at its low end,
-    so the upper half shows how many random strings a band has. Rows: one per
-    encoding and power-of-two step of length, however large the corpus.
+    so the upper half shows how many random strings a band has. A band of
+    fewer than `least_tokens` shows little: it goes by all bands of its
+    encoding, and where these are few too, by a fixed limit that over
+    nine in ten random strings keep. Few letters of a single case can't be told from long
+    words and are passed over. Rows: one per encoding and power-of-two step of
+    length, however large the corpus.
     """
-    counts = scored.groupBy("encoding", "band").agg(
-        *[F.count_if(F.col("p_random") >= i / bins).alias(f"n{i}") for i in range(bins)]
-    )
+    names = [f"n{i}" for i in range(bins)]
+    counts = scored.groupBy("encoding", "band").agg(*[F.count_if(F.col("p_random") >= i / bins).alias(n) for i, n in enumerate(names)])
+    whole = Window.partitionBy("encoding")
+    few = F.col("n0") < least_tokens
+    pooled = counts.select("encoding", "band", *[F.when(few, F.sum(n).over(whole)).otherwise(F.col(n)).alias(n) for n in names])
     random = F.col(f"n{bins // 2}") * 2
     out = F.lit(None).cast("double")
     for i in reversed(range(1, bins // 2)):
         false = F.greatest(F.lit(0.0), F.col(f"n{i}") - random * (1 - i / bins))
         out = F.when(false <= false_share * F.col(f"n{i}"), i / bins).otherwise(out)
-    return counts.select("encoding", "band", out.alias("least_p")).where("least_p is not null")
+    return pooled.select("encoding", "band", F.when(~few, out).when(~F.col("encoding").isin("lower", "upper"), 0.05).alias("least_p")).where("least_p is not null")
 
 
 def find_secrets(documents: DataFrame, id_column: str, text_column: str, false_share: float = 0.05) -> DataFrame:
