@@ -26,6 +26,7 @@ from tessera.session import work_root
 from tessera.sources.tables import read_table
 
 DICTIONARY_MAGIC = 0x184D2A5D
+FRAME_MAGIC = b"\x28\xb5\x2f\xfd"
 SEPARATOR = struct.pack("<II", 0x184D2A50, 0).decode("ascii")
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
@@ -147,11 +148,28 @@ def bare_id(value: str | None) -> str | None:
     return value.removeprefix("<urn:record:").removesuffix(">") if value else None
 
 
+def digest_problem(stated: str | None, payload: bytes) -> str | None:
+    """Compare a payload with a digest such as sha1:BASE32 or sha256:hex; unknown algorithms are not judged."""
+    name, _, value = (stated or "").rpartition(":")
+    name = name.lower().replace("-", "") or "sha1"
+    if not value or name not in ("md5", "sha1", "sha256", "sha512"):
+        return None
+    own = hashlib.new(name, payload).digest()
+    same = value.lower() == own.hex() or value.upper().rstrip("=") == base64.b32encode(own).decode().rstrip("=")
+    return None if same else "the payload's digest differs from its header"
+
+
 def decode_record(raw: bytes) -> dict:
-    """A record's fields; `problem` says what its headers or lengths break."""
+    """A record's fields; `problem` says what its headers or lengths break.
+
+    The payload is what follows the HTTP header in a record that holds an HTTP
+    message, and the whole block in all others, such as warcinfo. Without a
+    digest in its header, a record gets that of its payload.
+    """
     head, found, rest = raw.partition(b"\r\n\r\n")
-    lines = head.decode("utf-8", "replace").split("\r\n")
+    lines = re.sub(r"\r\n[ \t]+", " ", head.decode("utf-8", "replace")).split("\r\n")
     fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines[1:])}
+    stated_digest = fields.get("warc-payload-digest")
     out = dict.fromkeys(("record_id", "record_type", "target_uri", "warc_date", "refers_to", "payload_bytes", "payload_digest", "payload", "problem"))
     out |= {
         "record_id": bare_id(fields.get("warc-record-id")),
@@ -159,7 +177,7 @@ def decode_record(raw: bytes) -> dict:
         "target_uri": fields.get("warc-target-uri"),
         "warc_date": fields.get("warc-date"),
         "refers_to": bare_id(fields.get("warc-refers-to")),
-        "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
+        "payload_digest": (stated_digest or "").removeprefix("sha1:") or None,
     }
     missing = [k for k in MANDATORY if not fields.get(k)]
     length = fields.get("content-length", "")
@@ -169,18 +187,23 @@ def decode_record(raw: bytes) -> dict:
         return out | {"problem": f"no {missing[0]} header"}
     if not re.fullmatch(r"[0-9]+", length) or len(rest) != int(length) + 4 or rest[-4:] != b"\r\n\r\n":
         return out | {"problem": "the block's length differs from Content-Length"}
-    http, found, payload = rest[:-4].partition(b"\r\n\r\n")
-    stated = re.search(rb"(?i)\r\nContent-Length: *([0-9]+)", http)
-    if not found or not stated:
-        return out | {"problem": "no HTTP header"}
-    out["payload_bytes"] = int(stated[1])
-    if out["record_type"] == "revisit":
-        return out | ({} if out["refers_to"] and not payload else {"problem": "a revisit needs a reference and no payload"})
-    if len(payload) != int(stated[1]):
+    payload, stated = rest[:-4], None
+    revisit = out["record_type"] == "revisit"
+    if fields.get("content-type", "").lower().startswith("application/http") and (payload or not revisit):
+        http, found, payload = payload.partition(b"\r\n\r\n")
+        if not found:
+            return out | {"problem": "no HTTP header"}
+        stated = re.search(rb"(?i)\r\nContent-Length:[ \t]*([0-9]+)", http)
+    if revisit:  # its payload lies in the record it refers to, by id or by address
+        out["payload_bytes"] = int(stated[1]) if stated else None
+        refers = out["refers_to"] or fields.get("warc-refers-to-target-uri") or stated_digest
+        return out | ({} if refers and not payload else {"problem": "a revisit needs a reference and no payload"})
+    out["payload_bytes"] = len(payload)
+    if stated and len(payload) != int(stated[1]):
         return out | {"problem": "the payload's length differs from its HTTP header"}
-    if digest_of(payload) != out["payload_digest"]:
-        return out | {"problem": "the payload's digest differs from its header"}
-    return out | {"payload": payload}
+    if problem := digest_problem(stated_digest, payload):
+        return out | {"problem": problem}
+    return out | {"payload": payload, "payload_digest": out["payload_digest"] or digest_of(payload)}
 
 
 def decode_archive(content: bytes) -> Iterator[dict]:
@@ -189,7 +212,10 @@ def decode_archive(content: bytes) -> Iterator[dict]:
         magic, size = struct.unpack_from("<II", content) if len(content) >= 8 else (0, 0)
         if magic != DICTIONARY_MAGIC or len(content) < 8 + size:
             raise ValueError("no dictionary in a leading skippable frame")
-        unpack = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content[8 : 8 + size]))
+        dictionary = content[8 : 8 + size]
+        if dictionary.startswith(FRAME_MAGIC):  # it may be compressed itself
+            dictionary = zstandard.ZstdDecompressor().decompressobj().decompress(dictionary)
+        unpack = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
         for raw in frames(content, unpack, 8 + size):
             yield decode_record(raw)
     except (ValueError, zstandard.ZstdError) as e:

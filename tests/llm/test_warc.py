@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import struct
 
+import zstandard
 from pyspark.sql import functions as F
 
 from tessera.llm import warc
@@ -64,3 +66,28 @@ def test_damage_is_reported():
     cut = list(warc.decode_archive(archive[:-10]))
     assert [r["problem"] is None for r in cut] == [True, True, False]
     assert "dictionary" in next(warc.decode_archive(archive[8:]))["problem"]
+
+
+def record(kind, block, *more):
+    """A made-up record as other programs write it."""
+    head = ["WARC/1.0", f"WARC-Type: {kind}", "WARC-Record-ID: <urn:uuid:1>", "WARC-Date: 2024-01-01T00:00:00Z", *more, f"Content-Length: {len(block)}"]
+    return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def test_records_of_other_programs():
+    http, page = "Content-Type: application/http; msgtype=response", b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>a</p>"
+    info = record("warcinfo", b"software: x\r\n", "Content-Type: application/warc-fields")
+    sha256 = f"WARC-Payload-Digest: sha256:{hashlib.sha256(b'<p>a</p>').hexdigest()}"
+    by_address = record("revisit", b"HTTP/1.1 200 OK\r\n\r\n", http, "WARC-Refers-To-Target-URI:\r\n http://a.example/")
+    sound = [info, record("response", page, http), record("response", page, http, sha256), record("request", b"GET / HTTP/1.1\r\n\r\n", "Content-Type: application/http; msgtype=request"), by_address]
+    got = [warc.decode_record(r) for r in sound]
+    assert [r["problem"] for r in got] == [None] * 5
+    assert [r["payload"] for r in got] == [b"software: x\r\n", b"<p>a</p>", b"<p>a</p>", b"", None]
+    assert got[1]["payload_digest"] == warc.digest_of(b"<p>a</p>")
+    assert "digest" in warc.decode_record(record("response", page.replace(b"a<", b"b<"), http, sha256))["problem"]
+
+    raw = warc.train_dictionary(sound * 50)
+    packed = zstandard.ZstdCompressor().compress(raw)
+    pack = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(raw)).compress
+    archive = struct.pack("<II", warc.DICTIONARY_MAGIC, len(packed)) + packed + b"".join(map(pack, sound))
+    assert list(warc.decode_archive(archive)) == got
