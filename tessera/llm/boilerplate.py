@@ -15,6 +15,7 @@ from tessera.llm.shared import written
 from tessera.sources.tables import read_table
 
 SKETCH_BITS = 12
+SPACE = " \t\r\v\f\u00a0\u3000"
 MARGIN = 0.1  # six times the sketch's usual error
 
 
@@ -38,7 +39,7 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
     At an end of the text the hash of all its lines takes the place of the missing one.
     """
-    parts = F.transform(F.split("text", "\n"), lambda p, i: F.struct(i.alias("at"), F.length(p).alias("size"), F.xxhash64(F.trim(F.lower(p))).alias("line"), (F.trim(p) != "").alias("full")))
+    parts = F.transform(F.split("text", "\n"), lambda p, i: F.struct(i.alias("at"), F.length(p).alias("size"), F.xxhash64(F.btrim(F.lower(p), F.lit(SPACE))).alias("line"), (F.btrim(p, F.lit(SPACE)) != "").alias("full")))
     more = F.greatest(F.size("parts") - 1, F.lit(0))
     hashes, whole = F.col("parts")["line"], F.array(F.xxhash64(F.col("parts")["line"]))
     return (

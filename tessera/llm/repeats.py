@@ -86,13 +86,30 @@ def unit_rows(documents: DataFrame, min_words: int) -> DataFrame:
     return documents.select("doc_id", F.xxhash64("text").alias("hash"), "text").mapInArrow(run, f"doc_id long, hash long, {UNITS}")
 
 
-def remove_repeats(docs: DataFrame, min_words: int = 5) -> DataFrame:
+def long_runs(text: str, removed: list[dict], min_run: int) -> list[dict]:
+    """The passages of `removed`, in order and without overlap, that stand in a row of at least `min_run` words."""
+    runs, done = [], 0
+    for s in removed:
+        if s["end"] <= done:
+            continue
+        part = s | {"start": max(s["start"], done)}
+        if runs and not text[done : part["start"]].strip():
+            runs[-1].append(part)
+        else:
+            runs.append([part])
+        done = s["end"]
+    return [s for run in runs if n_words(text[run[0]["start"] : run[-1]["end"]]) >= min_run for s in run]
+
+
+def remove_repeats(docs: DataFrame, min_words: int = 5, min_run: int = 5) -> DataFrame:
     """Remove passages that stand earlier in the text or in a document with a smaller id.
 
     docs: doc_id long, text and any other columns. Returns all of them, with
     what remains as `text`, and `removed`: start and end of each removed
     passage in the original text (code points, end exclusive), and the first
-    document that holds it. Passages of fewer than `min_words` words stay. Null
+    document that holds it. Sentences are compared in units of at least
+    `min_words` words, and repeated ones go where at least `min_run` words in a
+    row are repeated, so that common phrases stay. Null
     texts stay null; rows without an id come last in rank, and rows that
     share an id keep what they have in common.
     """
@@ -115,12 +132,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 5) -> DataFrame:
         for batch in batches:
             texts, gone = [], []
             for text, removed in zip(batch.column("text"), batch.column("removed"), strict=True):
-                whole, spans, done = text.as_py(), [], 0
-                for s in removed.as_py():
-                    if s["end"] > done:
-                        spans.append(s | {"start": max(s["start"], done)})
-                        done = s["end"]
-                if spans:
+                whole = text.as_py()
+                if spans := long_runs(whole or "", removed.as_py(), min_run):
                     edges = [0, *(e for s in spans for e in (s["start"], s["end"])), len(whole)]
                     whole = "".join(whole[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
                 texts.append(whole)
@@ -132,6 +145,6 @@ def remove_repeats(docs: DataFrame, min_words: int = 5) -> DataFrame:
 
 
 def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document without the passages that an earlier one holds."""
-    found = remove_repeats(read_table(spark, source_dir, "documents").select("doc_id", "text"))
+    """Every document without the passages of 20 words or more that an earlier one holds."""
+    found = remove_repeats(read_table(spark, source_dir, "documents").select("doc_id", "text"), min_run=20)
     return found.withColumn("n_removed", F.size("removed"))

@@ -30,6 +30,12 @@ def test_lines_of_many_sites_go(spark):
     assert sorted(((r.doc_id, r.text, r.source, r.n_removed) for r in got.collect()), key=str) == sorted(want, key=str)
 
 
+def test_line_ends_of_other_systems(spark):
+    rows = [(i, f"{own(i)}\r\n{NOTICE}\r\n{own(i + 100)}" if i % 2 else f"{own(i)}\n\u00a0{NOTICE}\t\n{own(i + 100)}", f"s{i}") for i in range(18)]
+    got = {r.doc_id: r.text for r in remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {i: f"{own(i)}\r\n{own(i + 100)}" if i % 2 else f"{own(i)}\n{own(i + 100)}" for i, *_ in rows}
+
+
 def test_texts_of_mostly_boilerplate_are_cleaned(spark):
     licence = [f"Clause {j} of a licence that many different sites show in full." for j in range(3)]
     article = [f"Part {j} of an article that many sites print under their own name." for j in range(6)]
@@ -88,3 +94,10 @@ def test_passages_of_short_sentences_go(spark):
     got = {r.doc_id: r for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert {d: r.text for d, r in got.items()} == dict(rows) | {2: "", 3: "All new here. And now on.", 5: "他说。", 7: "ใหม่ "}
     assert all(a.end <= b.start for r in got.values() for a, b in zip(r.removed, r.removed[1:]))
+
+
+def test_only_long_runs_go(spark):
+    phrase, passage = own(1), f"{own(2)}\n\n{own(3)}"
+    rows = [(1, f"{phrase} {own(50)} {passage}"), (2, f"{own(60)} {phrase} {own(61)}"), (3, f"{own(70)}\n{passage}\n{own(71)}"), (4, phrase)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), min_run=20)
+    assert {r.doc_id: r.text for r in got.collect()} == dict(rows) | {3: f"{own(70)}\n{own(71)}"}
