@@ -1,10 +1,11 @@
 """Training sequences of related documents, by lexical retrieval.
 
-Token ids are written once. Runs of documents then form shards, each with an
-inverted index whose weights (BM25) use counts over all documents. The
-document at the start of a sequence asks its shard's index for unused
-neighbours, and these fill the sequence; the last one is cut at its end and
-goes on as the start of the next.
+Token ids are written once. Documents are then ordered by a key that those
+with the same characteristic terms tend to share, wherever they lie in the
+files. Runs of them form shards, each with an inverted index whose weights
+(BM25) use counts over all documents. The document at the start of a sequence
+asks its shard's index for unused neighbours, and these fill the sequence; the
+last one is cut at its end and goes on as the start of the next.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,8 @@ from tessera.llm.tokens import WordIds, read_vocabulary
 from tessera.sources.tables import read_table
 
 K1, B = 1.2, 0.75  # BM25's usual constants
-QUERY_TERMS = 24
+TOPIC_TERMS = 64  # a document's best terms, from which its place in the order is drawn
+SHARDS_IN_TASK = 64  # at most, where there are more shards than shuffle partitions
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -42,14 +44,26 @@ def tokenized(documents: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
     return written(documents.select("id", "text").mapInArrow(run, f"id {kind}, ids binary"), "tokens")
 
 
-def rarity(tokens: DataFrame, size: int, width: int) -> tuple[np.ndarray, float]:
-    """Each token's weight by the number of documents that have it, and the mean length of documents."""
+def term_counts(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A document's distinct tokens, and how often it has each."""
+    ids = np.sort(ids, kind="stable")  # by radix, for numbers of 16 bits
+    start = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    return ids[start], np.diff(start, append=len(ids))
+
+
+def saturated(weight: np.ndarray, times: np.ndarray, length: np.ndarray | int, mean: float) -> np.ndarray:
+    """BM25's score of terms that documents of some length have `times` times."""
+    return weight * times * (K1 + 1) / (times + K1 * (1 - B + B * length / mean))
+
+
+def rarity(tokens: DataFrame, size: int, width: int) -> tuple[np.ndarray, float, int]:
+    """Each token's weight by the number of documents that have it; the mean and the total length of documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         having = np.zeros(size, dtype=np.int64)
         for batch in batches:
             for ids in batch.column("ids"):
-                having[np.unique(np.frombuffer(ids.as_py(), dtype=f"<u{width}"))] += 1
+                having[term_counts(np.frombuffer(ids.as_py(), dtype=f"<u{width}"))[0]] += 1
         used = np.flatnonzero(having)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(having[used])], ["token", "documents"])
 
@@ -58,7 +72,34 @@ def rarity(tokens: DataFrame, size: int, width: int) -> tuple[np.ndarray, float]
     having = np.zeros(size)
     for token, n in counts:  # no more rows than the vocabulary has tokens
         having[token] = n
-    return np.log1p((total - having + 0.5) / (having + 0.5)).astype(np.float32), mean or 1.0
+    return np.log1p((total - having + 0.5) / (having + 0.5)).astype(np.float32), mean or 1.0, round(total * (mean or 0))
+
+
+def topic(ids: np.ndarray, weight: np.ndarray, mean: float) -> int:
+    """A number that documents with similar best terms tend to share: the two terms that come first in a mixed order."""
+    terms, times = term_counts(ids)
+    if len(terms) > TOPIC_TERMS:
+        terms = terms[np.argpartition(-saturated(weight[terms], times, len(ids), mean), TOPIC_TERMS)[:TOPIC_TERMS]]
+    mixed = np.sort(terms.astype(np.uint64) * np.uint64(0x9E3779B1) & np.uint64(0x7FFFFFFF))
+    return int(mixed[0]) << 31 | int(mixed[min(1, len(mixed) - 1)])
+
+
+def by_topic(tokens: DataFrame, rare: Broadcast, width: int, parts: int) -> DataFrame:
+    """The rows of `tokens`, related ones close to each other.
+
+    Ranges of (topic, digest of the row) form the partitions, so a topic with
+    very many documents is spread over as many as it needs. Their number is
+    given, because copies compress so well that Spark would take them for few.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            topics = [topic(np.frombuffer(ids.as_py(), dtype=f"<u{width}"), *rare.value) for ids in batch.column("ids")]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(topics, pa.int64())], ["id", "ids", "topic"])
+
+    kind = tokens.schema["id"].dataType.simpleString()
+    placed = tokens.mapInArrow(run, f"id {kind}, ids binary, topic long").withColumn("place", F.xxhash64("id", "ids"))
+    return placed.repartitionByRange(parts, "topic", "place").sortWithinPartitions("topic", "place").select("id", "ids")
 
 
 class Index:
@@ -69,24 +110,35 @@ class Index:
         size = len(weight)
         pairs, times = np.unique(np.repeat(np.arange(len(ids)), sizes) * size + np.concatenate(ids), return_counts=True)
         document, token = pairs // size, pairs % size
-        score = weight[token] * times * (K1 + 1) / (times + K1 * (1 - B + B * sizes[document] / mean))
+        score = saturated(weight[token], times, sizes[document], mean)
         self.terms = np.searchsorted(document, np.arange(len(ids) + 1))
-        self.token, self.score = token, score
+        self.token = token
         order = np.argsort(token.astype(np.uint32), kind="stable")
         self.document, self.weight = document[order], score[order]
         self.first = np.searchsorted(token[order], np.arange(size + 1))
+        # Terms that every eighth document has are kept as rows over all documents, which add up faster.
+        common = np.flatnonzero(np.diff(self.first) * 8 > len(ids))
+        self.row = np.full(size, -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), len(ids)), dtype=np.float32)
+        dense = self.row[token] >= 0
+        self.rows[self.row[token[dense]], document[dense]] = score[dense]
         self.unused = np.ones(len(ids), dtype=bool)
 
-    def neighbours(self, document: int) -> np.ndarray:
-        """Unused documents that share the document's best terms, best first."""
-        own = slice(self.terms[document], self.terms[document + 1])
-        best = np.argsort(-self.score[own], kind="stable")[:QUERY_TERMS]
-        found = [slice(self.first[t], self.first[t + 1]) for t in self.token[own][best]]
-        scores = np.bincount(
-            np.concatenate([self.document[f] for f in found]), np.concatenate([self.weight[f] for f in found]), len(self.unused)
-        )
+    def neighbours(self, document: int, most: int) -> np.ndarray:
+        """The `most` unused documents that score highest for all terms of the document, best first."""
+        own = self.token[self.terms[document] : self.terms[document + 1]]
+        row = self.row[own]
+        scores = self.rows[row[row >= 0]].sum(axis=0)
+        found = [slice(self.first[t], self.first[t + 1]) for t in own[row < 0]]
+        if found:
+            scores = scores + np.bincount(
+                np.concatenate([self.document[f] for f in found]), np.concatenate([self.weight[f] for f in found]), len(scores)
+            )
         scores[~self.unused] = 0
         related = np.flatnonzero(scores)
+        if len(related) > most:
+            related = related[np.argpartition(-scores[related], most)[:most]]
         return related[np.argsort(-scores[related], kind="stable")]
 
 
@@ -107,7 +159,7 @@ def related_order(ids: list[np.ndarray], weight: np.ndarray, mean: float, window
                 filled += len(ids[d])
                 if filled >= end:
                     break
-            following = index.neighbours(order[-1])
+            following = index.neighbours(order[-1], window)  # each has a token at least
     return order
 
 
@@ -132,7 +184,10 @@ def pack(documents: DataFrame, vocabulary: str, window: int = 4096, end_id: int
     spec = WordIds(vocabulary)
     tokens = tokenized(documents, vocabulary, end_id)
     size, width = len(spec.bytes_of), spec.width
-    sent = documents.sparkSession.sparkContext.broadcast(rarity(tokens, size, width))
+    weight, mean, total = rarity(tokens, size, width)
+    rare = documents.sparkSession.sparkContext.broadcast((weight, mean))
+    shards = total // shard_tokens + 1
+    parts = max(shards // SHARDS_IN_TASK, min(shards, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 36
@@ -151,7 +206,7 @@ def pack(documents: DataFrame, vocabulary: str, window: int = 4096, end_id: int
             yield from pieces(held, ids, sequence)[1]
 
     def pieces(held: list[pa.Array], ids: list[np.ndarray], sequence: int) -> tuple[int, list[pa.RecordBatch]]:
-        order = related_order(ids, *sent.value, window)
+        order = related_order(ids, *rare.value, window)
         sizes = np.array([len(ids[d]) for d in order])
         begins = np.append(0, np.cumsum(sizes))
         ends = cuts(int(begins[-1]), window)
@@ -170,7 +225,7 @@ def pack(documents: DataFrame, vocabulary: str, window: int = 4096, end_id: int
         return len(ends) - 1, [table.slice(i, 1000) for i in range(0, table.num_rows, 1000)]
 
     kind = documents.schema["id"].dataType.simpleString()
-    return tokens.mapInArrow(run, f"id {kind}, {PIECES}")
+    return by_topic(tokens, rare, width, parts).mapInArrow(run, f"id {kind}, {PIECES}")
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

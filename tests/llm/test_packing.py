@@ -8,6 +8,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm import packing, tokens
@@ -64,6 +65,50 @@ def test_neighbours_come_first():
     assert sum(a % 4 == b % 4 for a, b in zip(order, order[1:])) >= 76
 
 
+def plain_scores(ids, query, weight, mean):
+    """BM25 of every document for all distinct terms of one."""
+    return [
+        sum(weight[t] * d.count(t) * 2.2 / (d.count(t) + 1.2 * (0.25 + 0.75 * len(d) / mean)) for t in set(ids[query]) & set(d)) for d in ids
+    ]
+
+
+def test_neighbours_score_highest_for_all_terms():
+    rng = random.Random(5)
+    ids = [[min(int(rng.expovariate(0.02)), 399) for _ in range(rng.choice([1, 30, 300]))] for _ in range(60)]
+    weight = np.array([1 + t / 40 for t in range(400)], dtype=np.float32)
+    index = packing.Index([np.array(i, dtype=np.uint16) for i in ids], weight, 100.0)
+    for query in range(60):
+        scores = plain_scores(ids, query, weight, 100.0)
+        index.unused[:] = [d != query and d % 7 > 0 for d in range(60)]
+        for most in (5, 100):
+            found = index.neighbours(query, most)
+            want = sorted((scores[d] for d in np.flatnonzero(index.unused) if scores[d]), reverse=True)[:most]
+            assert np.allclose([scores[d] for d in found], want, rtol=1e-5)
+            assert len(set(found)) == len(want) and index.unused[found].all()
+
+
+def test_related_documents_meet_from_anywhere(spark):
+    # 60 topics of ten documents each, one of every topic in turn; a shard holds about 20 documents.
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghiklmnoprstuvw", k=6)) for _ in range(900)]
+    text = lambda t: " ".join(rng.sample(words[15 * t : 15 * t + 15], 13) * 3 + ["the", "of", "and"] * 5)
+    docs = spark.createDataFrame([(i, text(i % 60)) for i in range(600)], "id long, text string").repartition(8, "id")
+    sequences = defaultdict(set)
+    for r in packing.pack(docs, tokens.read_vocabulary(), window=1024, shard_tokens=3000).select("id", "sequence_id").collect():
+        sequences[r.sequence_id].add(r.id)
+    together = sum(a % 60 == b % 60 for s in sequences.values() for a in s for b in s if a < b)
+    pairs = sum(len(s) * (len(s) - 1) // 2 for s in sequences.values())
+    assert together > 0.25 * pairs  # 1.5 % of all pairs are related
+
+
+def test_one_topic_fills_several_partitions(spark):
+    ids = np.arange(200, dtype="<u2").tobytes()
+    df = spark.range(20_000).repartition(4).selectExpr("id", f"X'{ids.hex()}' AS ids")
+    rare = spark.sparkContext.broadcast((np.ones(300, dtype=np.float32), 200.0))
+    sizes = [r["count"] for r in packing.by_topic(df, rare, 2, 8).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 5000
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "id long, text string")
     assert packing.pack(df, tokens.read_vocabulary()).count() == 0
