@@ -109,10 +109,11 @@ def top_scores(rows: DataFrame, is_query: str, k: int = 5, pivots: int = 16, blo
 
     table = rows.mapInArrow(measure, "id long, vector array<double>, near array<double>, query_near array<double>")
     row_blocks, query_blocks = -(-count // block_rows), -(-asked // block_rows)
-    dealt = F.xxhash64("id", F.lit("block"))
+    # Both sides' keys need one type: the same number as int and as long goes to different partitions.
+    dealt = lambda n: F.pmod(F.xxhash64("id", F.lit("block")), F.lit(n)).cast("int")
     others = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = table.select("id", "vector", "near", F.pmod(dealt, F.lit(row_blocks)).alias("row_block"), others(query_blocks).alias("query_block"))
-    right = table.where(is_query).select("id", "vector", F.col("query_near").alias("near"), F.pmod(dealt, F.lit(query_blocks)).alias("query_block"), others(row_blocks).alias("row_block"))
+    left = table.select("id", "vector", "near", dealt(row_blocks).alias("row_block"), others(query_blocks).alias("query_block"))
+    right = table.where(is_query).select("id", "vector", F.col("query_near").alias("near"), dealt(query_blocks).alias("query_block"), others(row_blocks).alias("row_block"))
 
     def search(block: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if not len(block) or not len(queries):

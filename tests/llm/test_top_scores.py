@@ -51,6 +51,22 @@ def test_small_blocks_give_the_same(spark, scratch):
     assert {tuple(r) for r in got.collect()} == brute_force(exact)
 
 
+def test_blocks_in_partitions_of_their_own(spark):
+    """Rows and queries of a block must meet when small shuffle partitions are not merged into one."""
+    rng = random.Random(5)
+    df = spark.createDataFrame([(i, [rng.gauss(0, 1) for _ in range(4)]) for i in range(300)], "vec_id long, embedding array<float>")
+    exact = [(r.vec_id, r.embedding) for r in df.collect()]
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        for block_rows in (40, 8192):
+            got = top_scores.top_scores(top_scores.whole_vectors(df), "id % 50 = 0", block_rows=block_rows).collect()
+            assert {tuple(r) for r in got} == brute_force(exact)
+    finally:
+        spark.conf.set(merging, before)
+
+
 def test_empty_few_and_huge(spark, scratch):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert top_scores.top_scores(top_scores.whole_vectors(df), "id % 50 = 0").count() == 0
