@@ -183,6 +183,20 @@ def test_stop_and_restart_equals_one_run(spark):
         assert content(resumed, role) == content(whole, role)
 
 
+def test_separate_publications_share_one_computation(spark, monkeypatch):
+    b1, b2, b3 = batches()
+    parsed, published = [], []
+    classify = inc.classify_lines
+    monkeypatch.setattr(inc, "classify_lines", lambda lines: parsed.append(1) or classify(lines))
+    store = load(spark, lines_frame(spark, b1 + b2 + b3), chunk=1, on_published=published.append)
+    assert len(parsed) == 1 and len(published) == 3
+    for pub, sales, shops in zip(published, (5, 7, 11), (2, 2, 2)):
+        wh = read_store(store, PUBLISHED_NAMES, pub)
+        assert (wh.fact.count(), wh.location.count()) == (sales, shops)
+        assert pub.meta[inc.NEXT_KEYS]["wh_sales"] == wh.fact.agg({"sale_id": "max"}).first()[0] + 1
+        assert pub.meta[inc.NEXT_KEYS]["wh_customer"] == wh.customer.agg({"customer_id": "max"}).first()[0] + 1
+
+
 def test_ignored_customer_changes_are_listed(spark):
     from extract_fixture import lines_frame as frame
     from tessera.plans import extract_jobs
