@@ -202,24 +202,33 @@ PLACE = ["continent", "country_or_state", "province_or_city"]
 TIME = ["year", "quarter", "month_number"]
 
 
-def sales_cube(fact: DataFrame, location: DataFrame, calendar: DataFrame) -> DataFrame:
+def sales_cube(fact: DataFrame, location: DataFrame, calendar: DataFrame, task_sales: int = 50_000) -> DataFrame:
     """Totals and distinct customers at every level of place and of time.
 
-    A NULL level column means all its values. Sales are reduced to one row
-    per shop, day and customer before they are repeated for the sixteen
-    pairs of levels.
+    A NULL level column means all its values. All sales of a customer go to
+    one task, which reduces them to one row per level's values, so customers
+    can then be counted without telling them apart again. Tasks get about
+    `task_sales` sales each, as every one is repeated for the sixteen pairs
+    of levels.
     """
-    per_customer = fact.groupBy("location_id", "purchase_date_id", "customer_id").agg(
+    days = calendar.select(F.col("date_id").alias("purchase_date_id"), *TIME)
+    joined = (
+        fact.select("location_id", "purchase_date_id", "customer_id", "sale_price", "cost_price")
+        .join(location.select("location_id", *PLACE), "location_id").join(days, "purchase_date_id")
+        .select(*PLACE, *TIME, "customer_id", "sale_price", "cost_price")
+    )
+    by_customer = joined.repartition(1 + fact.count() // task_sales, "customer_id")
+    lowest = by_customer.groupBy(*PLACE, *TIME, "customer_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("sale_price").alias("revenue"), F.sum("cost_price").alias("cost")
     )
-    days = calendar.select(F.col("date_id").alias("purchase_date_id"), *TIME)
-    joined = per_customer.join(location.select("location_id", *PLACE), "location_id").join(days, "purchase_date_id")
-    levels = [
-        [F.col(c) for c in PLACE[:p] + TIME[:t]] for p in range(len(PLACE) + 1) for t in range(len(TIME) + 1)
-    ]
-    return joined.groupingSets(levels, *PLACE, *TIME).agg(
+    levels = [(p, t) for p in range(len(PLACE) + 1) for t in range(len(TIME) + 1)]
+    level = F.explode(F.array(*[F.struct(F.lit(p).alias("place"), F.lit(t).alias("time")) for p, t in levels]))
+    shown = [F.when(F.col(f"level.{kind}") > i, F.col(c)).alias(c) for kind, columns in (("place", PLACE), ("time", TIME)) for i, c in enumerate(columns)]
+    at_level = lowest.withColumn("level", level).select("level", *shown, "customer_id", "orders", "revenue", "cost")
+    per_customer = at_level.groupBy("level", *PLACE, *TIME, "customer_id").agg(*[F.sum(c).alias(c) for c in ("orders", "revenue", "cost")])
+    return per_customer.groupBy("level", *PLACE, *TIME).agg(
         F.sum("orders").cast("long").alias("order_count"),
         F.sum("revenue").cast("decimal(20,2)").alias("total_revenue"),
         F.sum("cost").cast("decimal(20,2)").alias("total_cost"),
-        F.count_distinct("customer_id").alias("customers"),
-    )
+        F.count("customer_id").alias("customers"),
+    ).drop("level")

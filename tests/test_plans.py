@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import reports
 from tessera.plans import extract_jobs, sheet_jobs, sheet_profile, warehouse_jobs
+from tessera.plans.warehouse import read_published
 
 READ_ONLY = [
     (warehouse_jobs, n) for n in [
@@ -81,3 +83,12 @@ def test_redelivered_lines_are_reduced_before_they_meet_their_deliveries(spark,
     assert len(joins) == 1 and "line_no" not in joins[0]
     top = plan.children().head()
     assert "line_no" not in str(top.children().apply(1).output())
+
+
+def test_cube_moves_only_totals_of_its_levels(spark, sf001):
+    wh = read_published(spark, sf001)
+    cube = reports.sales_cube(wh.fact, wh.location, wh.calendar, task_sales=40)
+    after_levels, found, _ = cube._jdf.queryExecution().executedPlan().toString().partition("Generate")
+    assert found and after_levels.count("Exchange") == 1
+    whole = reports.sales_cube(wh.fact, wh.location, wh.calendar)
+    assert sorted(map(str, cube.collect())) == sorted(map(str, whole.collect()))
