@@ -7,10 +7,10 @@ import secrets
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import real_day
+from tessera.functions.dates import read_day, real_day
 from tessera.operators.clean import silver_clean
 from tessera.operators.links import linked_groups, shared_links
 from tessera.plans import incremental as inc
@@ -60,16 +60,20 @@ def expired_numbers(sheet: DataFrame, customer: DataFrame, fact: DataFrame, befo
     )
 
 
-def pseudonymised(rows: DataFrame, expired: DataFrame, key: DataFrame) -> DataFrame:
+def pseudonymised(rows: DataFrame, expired: DataFrame, key: DataFrame, kept: Column | None = None) -> DataFrame:
     """`rows` without the personal details of `expired` numbers; all other values and rows as they were.
 
+    Rows that are `kept` surely have no expired number, so they stay where they are.
+
     The pseudonym is a digest of the number and a secret, the only value of
     `key`. It enters as a subquery, so that plans and event logs don't show it.
     """
     pseudonym = F.concat(F.lit("removed-"), F.substring(F.sha2(F.concat(key.scalar(), F.col(NUMBER)), 256), 1, 40))
     values = {"customer_name": F.lit(REMOVED), "customer_surname": F.lit(REMOVED), EMAIL: F.lit(None), NUMBER: pseudonym}
-    marked = rows.join(expired.select(NUMBER, F.lit(True).alias("_expired")), NUMBER, "left")
-    return marked.select(*[F.when(F.col("_expired"), values[c]).otherwise(F.col(c)).alias(c) if c in values else F.col(c) for c in rows.columns])
+    is_kept = F.lit(False) if kept is None else F.coalesce(kept, F.lit(False))
+    marked = rows.filter(~is_kept).join(expired.select(NUMBER, F.lit(True).alias("_expired")), NUMBER, "left")
+    cleared = marked.select(*[F.when(F.col("_expired"), values[c]).otherwise(F.col(c)).alias(c) if c in values else F.col(c) for c in rows.columns])
+    return cleared if kept is None else rows.filter(is_kept).unionByName(cleared)
 
 
 def pseudonymise(sheet: DataFrame, customer: DataFrame, fact: DataFrame, before: dt.date) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -81,7 +85,9 @@ def pseudonymise(sheet: DataFrame, customer: DataFrame, fact: DataFrame, before:
     """
     key = sheet.sparkSession.createDataFrame([(secrets.token_hex(32),)], "key string")
     expired = expired_numbers(sheet, customer, fact, before).persist(StorageLevel.MEMORY_AND_DISK)
-    copies = {name: stored(pseudonymised(rows, expired, key), f"cleared-{name}") for name, rows in (("sheet", sheet), ("customer", customer))}
+    recent = F.col(NUMBER).isNull() | (read_day(F.col("purchase_date")) >= F.lit(before))  # a number that bought since isn't expired
+    cleared_rows = {"sheet": pseudonymised(sheet, expired, key, kept=recent), "customer": pseudonymised(customer, expired, key)}
+    copies = {name: stored(rows, f"cleared-{name}") for name, rows in cleared_rows.items()}
     cleared = expired.agg(F.sum("sheet_rows").alias("sheet"), F.sum("customer_rows").alias("customer")).first()
     expired.unpersist()
     counts = [

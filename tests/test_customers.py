@@ -108,3 +108,18 @@ def test_the_secret_is_in_no_plan_and_new_each_time(spark):
         made.append({r.customer_name: r.customer_contact_number for r in df.collect()})
         assert secret not in df._jdf.queryExecution().toString()
     assert made[0]["Bo"] is None and made[0]["Removed"] != made[1]["Removed"]
+
+
+def test_rows_of_recent_sales_are_not_looked_up(spark, sf001, monkeypatch):
+    plans = {}
+    stored = jobs.stored
+
+    def noted(df, label):
+        plans[label] = df._jdf.queryExecution().optimizedPlan().toString()
+        return stored(df, label)
+
+    monkeypatch.setattr(jobs, "stored", noted)
+    wh = read_published(spark, sf001)
+    jobs.pseudonymise(read_sheet(spark, sf001), wh.customer, wh.fact, dt.date(2022, 7, 1))
+    first, *_ = plans["cleared-sheet"].partition("Join")
+    assert "Union" in first and "Filter" in first
