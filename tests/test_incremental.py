@@ -194,6 +194,7 @@ def test_separate_publications_share_one_computation(spark, monkeypatch):
         wh = read_store(store, PUBLISHED_NAMES, pub)
         assert (wh.fact.count(), wh.location.count()) == (sales, shops)
         assert pub.meta[inc.NEXT_KEYS]["wh_sales"] == wh.fact.agg({"sale_id": "max"}).first()[0] + 1
+        assert len(pub.tables["wh_employee"]) == len(pub.tables["wh_sales"]) == len(store.file_sizes("wh_employee", pub))
         assert pub.meta[inc.NEXT_KEYS]["wh_customer"] == wh.customer.agg({"customer_id": "max"}).first()[0] + 1
 
 
