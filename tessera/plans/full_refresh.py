@@ -94,7 +94,7 @@ def gold_full_refresh(
     next incremental load applies them again. `first_by` settles contact
     numbers of several identities (see `build_dimension`).
 
-    Sale ids are assigned on a checkpoint of the dated Silver rows. A plain
+    Sale ids are assigned on a checkpoint of the keyed sales. A plain
     rescan of Silver files is not used by default: Spark sizes file splits
     by the cluster's current core count when the input is small relative
     to the cluster, so executors lost or added between the counting and the

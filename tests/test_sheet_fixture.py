@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql.utils import CapturedException
 
 from fixture import five_rows, sheet_dir, variant
+from tessera.operators import facts
 from tessera.operators.dimensions import LoadConflict
 from tessera.plans import sheet_jobs, sheet_profile
 
@@ -35,6 +36,13 @@ def test_silver_and_fact_counts(spark, base):
     assert sorted(r["sale_id"] for r in rows(fact)) == [1, 2, 3, 4, 5]
 
 
+def test_sales_are_numbered_without_their_natural_keys(spark, base, monkeypatch):
+    numbered, number = [], facts.assign_dense_keys
+    monkeypatch.setattr(facts, "assign_dense_keys", lambda df, *args, **kw: numbered.append(df.columns) or number(df, *args, **kw))
+    sheet_jobs.gold_full_refresh_job(spark, base)
+    assert numbered == [[c for c in facts.FACT_COLUMNS if c != "sale_id"]]
+
+
 def test_dimensions(spark, base):
     loc = {r["continent"]: r["shop_age"] for r in rows(sheet_jobs.build_dim_location(spark, base))}
     assert loc == {"Africa": 4, "Europe": None}
