@@ -6,12 +6,18 @@ import decimal
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.utils import CapturedException
 
 from fixture import five_rows, sheet_dir, variant
 from tessera.operators import facts
-from tessera.operators.dimensions import LoadConflict
+from tessera.operators.dimensions import LoadConflict, build_dimension
 from tessera.plans import sheet_jobs, sheet_profile
+from tessera.plans.full_refresh import gold_full_refresh, silver_reload
+from tessera.plans.warehouse import GOLD_NAMES, read_store
+from tessera.session import work_root
+from tessera.sources.store import TableStore
+from tessera.sources.tables import read_sheet
 
 D = decimal.Decimal
 
@@ -177,3 +183,30 @@ def test_refresh_twice_gives_same_tables(spark, base):
     a = {r["check_name"]: r["total_rows"] for r in rows(sheet_jobs.gold_full_refresh_job(spark, base))}
     b = {r["check_name"]: r["total_rows"] for r in rows(sheet_jobs.gold_full_refresh_job(spark, base))}
     assert a == b
+
+
+def test_sales_find_their_members_when_digests_collide(spark, base, monkeypatch):
+    tried, digest = [], facts.digest
+
+    def weak(dim, seed):
+        tried.append(seed)
+        return F.lit(7).cast("long") if seed == 0 else digest(dim, seed)
+
+    monkeypatch.setattr(facts, "digest", weak)
+    store = TableStore(spark, work_root(spark, "collisions"))
+    silver = silver_reload(read_sheet(spark, base), store)
+    gold_full_refresh(silver, store)
+    gold = read_store(store, GOLD_NAMES)
+    found = gold.fact.join(gold.customer, "customer_id").join(gold.location, "location_id")
+    key = ["customer_contact_number", "shop_name", "sale_price"]
+    assert sorted(map(str, found.select(*key).collect())) == sorted(map(str, silver.where("purchase_date IS NOT NULL").select(*key).collect()))
+    assert set(tried) == {0, 1}
+
+
+def test_lookups_move_no_text_keys(spark, base):
+    silver = sheet_jobs.sheet_silver(spark, base)
+    dims = {d.entity: build_dimension(d, silver) for d in facts.LOOKUP_ORDER}
+    plan = facts.find_members(silver, dims)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if " Join LeftOuter" in f" {line.lstrip(' :+-')}"]
+    assert len(joins) == 4 and not any(c in j for j in joins for d in facts.LOOKUP_ORDER for c in d.lookup)
+    assert sum("shuffle_hash" in j for j in joins) == 3
