@@ -9,23 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import work_root
+from tessera.session import written as written
 
 FILTER_BITS = 24
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """The rows of `df` as a Parquet table in the cluster's shared checkpoint folder.
-
-    Later steps read the files, so a lost executor costs one read, not the
-    whole lineage, and every reader sees the same rows.
-    """
-    spark = df.sparkSession
-    path = f"{work_root(spark, label)}/rows.parquet"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def attach(rows: DataFrame, lookup: DataFrame, key: str, spread: Column, size: str, total: int) -> DataFrame:
     """Left join of `rows` to `lookup` on `key` when a few keys hold many rows.
 

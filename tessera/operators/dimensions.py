@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators.keys import assign_dense_keys
+from tessera.session import written
 
 
 class LoadConflict(RuntimeError):
@@ -137,9 +138,9 @@ def build_dimension(dim: Dimension, silver: DataFrame, first_by: list[str] | Non
     """
     if dim is CUSTOMER and first_by:
         silver = first_identities(silver, first_by)
-    stable = members(dim, silver).checkpoint(eager=True)
-    raise_on_null_keys(dim, stable)
+    found = written(members(dim, silver), dim.table)
+    raise_on_null_keys(dim, found)
     if dim is CUSTOMER:
-        raise_on_customer_conflicts(stable)
-    keyed = assign_dense_keys(stable, dim.key, 1, stable=True)
+        raise_on_customer_conflicts(found)
+    keyed = assign_dense_keys(found, dim.key, 1, stored=True)
     return keyed.select(*dim.columns)

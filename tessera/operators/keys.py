@@ -1,17 +1,18 @@
 """Dense surrogate keys assigned in parallel.
 
 A global `row_number()` sends every row to one task, and
-`monotonically_increasing_id()` is sparse. Instead the input is fixed in
-place (a reliable checkpoint in the shared checkpoint folder), each row
-takes its partition's id and its position inside the partition, and a
-running sum over the per-partition row counts (one row per partition, so
-its size is bounded by the partition count) turns that into a dense number.
-Rerunning a lost task reads the same fixed input and gives the same keys.
+`monotonically_increasing_id()` is sparse. Instead the input is written to
+Parquet files in the shared checkpoint folder, each row takes its file and
+its position inside the file, and a running sum over the rows per file (one
+row per file, so its size is bounded by the partition count) turns that into
+a dense number. Rerunning a lost task reads the same files and gives the same
+keys, however they are split among tasks.
 
 When keys must grow with a group order (new members of later batches above
 those of earlier ones), every partition is sorted on the group before the
-input is fixed, and the running sum runs over (group, partition) counts; a
-hot group stays spread over all the partitions it already occupies.
+input is fixed by a checkpoint, and the running sum runs over (group,
+partition) counts; a hot group stays spread over all the partitions it
+already occupies.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import written
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 _ROW_MASK = (1 << _ROW_BITS) - 1
 # Offsets tables up to this many rows (one per group and input partition) are broadcast.
@@ -31,6 +34,7 @@ def assign_dense_keys(
     start: int = 1,
     group_by: str | None = None,
     stable: bool = False,
+    stored: bool = False,
 ) -> DataFrame:
     """Add `key_name` numbering the rows start, start+1, ... once each.
 
@@ -40,17 +44,20 @@ def assign_dense_keys(
     sit together inside every partition, and the offsets are counted per
     (group, partition); no shuffle of the data is needed. `stable=True`
     declares that the input already replays with the same partitions (it
-    is itself a checkpoint) and is only valid without `group_by`.
+    is itself a checkpoint), `stored=True` that it is all rows of Parquet
+    files (see `written`); both are only valid without `group_by`.
     """
     if group_by is not None:
-        df = df.sortWithinPartitions(group_by)
-        stable = False
-    if not stable:
-        df = df.checkpoint(eager=True)
-    tagged = df.withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_pid", F.shiftright(F.col("_mid"), _ROW_BITS)).withColumn(
-        "_idx", F.col("_mid").bitwiseAND(F.lit(_ROW_MASK))
-    )
+        df = df.sortWithinPartitions(group_by).checkpoint(eager=True)
+    elif not stable and not stored:
+        df, stored = written(df, "numbered"), True
+    if stored:
+        tagged = df.withColumns({"_pid": F.col("_metadata.file_path"), "_idx": F.col("_metadata.row_index")})
+    else:
+        mid = F.monotonically_increasing_id()
+        tagged = df.withColumn("_mid", mid).withColumns(
+            {"_pid": F.shiftright("_mid", _ROW_BITS), "_idx": F.col("_mid").bitwiseAND(F.lit(_ROW_MASK))}
+        )
     part = ["_pid"] if group_by is None else [group_by, "_pid"]
     counts = tagged.groupBy(*part).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first")
@@ -61,7 +68,9 @@ def assign_dense_keys(
     )
     if group_by is not None:
         offsets = offsets.checkpoint(eager=True)
-    size = df.rdd.getNumPartitions() if group_by is None else offsets.count()
+        size = offsets.count()
+    else:
+        size = len(df.inputFiles()) if stored else df.rdd.getNumPartitions()
     if size <= _BROADCAST_OFFSETS_MAX:
         offsets = F.broadcast(offsets)
     keyed = tagged.join(offsets, part, "inner").withColumn(
