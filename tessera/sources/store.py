@@ -117,7 +117,7 @@ class TableStore:
             path = f"{self.root}/{SEGMENTS}/{name}-{uuid.uuid4().hex}/{table}"
         else:
             path = self.new_segment(table)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
         return path
 
     def write_segments(self, table: str, df: DataFrame, by: str) -> tuple[str, dict[int, str]]:
@@ -127,7 +127,7 @@ class TableStore:
         column, and the path of each value's segment, which has the others.
         """
         path = self.new_segment(table)
-        df.hint("rebalance", by).write.mode("errorifexists").partitionBy(by).parquet(path)
+        df.hint("rebalance", by).write.mode("errorifexists").option("compression", "zstd").partitionBy(by).parquet(path)
         folders = [status.getPath() for status in self._fs_of(path).listStatus(self._Path(path)) if status.isDirectory()]
         return path, {int(f.getName().split("=")[1]): f"{path}/{f.getName()}" for f in folders if "=" in f.getName()}
 
