@@ -10,6 +10,7 @@ last one is cut at its end and goes on as the start of the next.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,11 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.shared import written
-from tessera.llm.tokens import WordIds, read_vocabulary
+from tessera.llm.tokens import read_vocabulary, word_ids
 from tessera.sources.tables import read_table
 
 K1, B = 1.2, 0.75  # BM25's usual constants
 TOPIC_TERMS = 64  # a document's best terms, from which its place in the order is drawn
+SAMPLED = 300  # documents a partition from which the ranges are drawn
 SHARDS_IN_TASK = 64  # at most, where there are more shards than shuffle partitions
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -33,7 +35,7 @@ def tokenized(documents: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
     sent = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(sent.value)
+        words = word_ids(sent.value)
         for batch in batches:
             for part in range(0, batch.num_rows, 1000):
                 some = batch.slice(part, 1000)
@@ -88,18 +90,26 @@ def by_topic(tokens: DataFrame, rare: Broadcast, width: int, parts: int) -> Data
     """The rows of `tokens`, related ones close to each other.
 
     Ranges of (topic, digest of the row) form the partitions, so a topic with
-    very many documents is spread over as many as it needs. Their number is
+    very many documents is spread over as many as it needs. The ranges are cut
+    by a sample, so that only its topics are found twice. Their number is
     given, because copies compress so well that Spark would take them for few.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             topics = [topic(np.frombuffer(ids.as_py(), dtype=f"<u{width}"), *rare.value) for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(topics, pa.int64())], ["id", "ids", "topic"])
+            ranges = [bisect(ends, key) for key in zip(topics, batch.column("place").to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(topics, pa.int64()), pa.array(ranges, pa.int32())], names)
 
-    kind = tokens.schema["id"].dataType.simpleString()
-    placed = tokens.mapInArrow(run, f"id {kind}, ids binary, topic long").withColumn("place", F.xxhash64("id", "ids"))
-    return placed.repartitionByRange(parts, "topic", "place").sortWithinPartitions("topic", "place").select("id", "ids")
+    names = ["id", "ids", "place", "topic", "range"]
+    layout = f"id {tokens.schema['id'].dataType.simpleString()}, ids binary, place long, topic long, range int"
+    rows = tokens.select("id", "ids", F.xxhash64("id", "ids").alias("place"))
+    ends: list[tuple[int, int]] = []
+    share = min(1.0, SAMPLED * parts / max(tokens.count(), 1))
+    seen = sorted((r.topic, r.place) for r in rows.sample(share, seed=1).mapInArrow(run, layout).select("topic", "place").collect())
+    ends = [seen[len(seen) * i // parts] for i in range(1, parts)] if seen else []
+    placed = rows.mapInArrow(run, layout).repartitionById(parts, F.col("range"))
+    return placed.sortWithinPartitions("topic", "place").select("id", "ids")
 
 
 class Index:
@@ -181,7 +191,7 @@ def pack(documents: DataFrame, vocabulary: str, window: int = 4096, end_id: int
     the sequence. Every token lies in one piece. A null text has only the end
     token; documents with the same id are packed each for itself.
     """
-    spec = WordIds(vocabulary)
+    spec = word_ids(vocabulary)
     tokens = tokenized(documents, vocabulary, end_id)
     size, width = len(spec.bytes_of), spec.width
     weight, mean, total = rarity(tokens, size, width)

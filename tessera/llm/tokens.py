@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from functools import lru_cache
 
 import numpy as np
 import regex
@@ -76,3 +77,9 @@ class WordIds(dict):
 
     def numbers(self, raw: bytes) -> np.ndarray:
         return np.frombuffer(raw, dtype=f"<u{self.width}")
+
+
+@lru_cache(maxsize=1)
+def word_ids(vocabulary: str) -> WordIds:
+    """The encoder of this process, kept with the words that it has met for later tasks."""
+    return WordIds(vocabulary)

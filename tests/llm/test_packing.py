@@ -112,3 +112,24 @@ def test_one_topic_fills_several_partitions(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "id long, text string")
     assert packing.pack(df, tokens.read_vocabulary()).count() == 0
+
+
+def test_topics_are_found_once_but_for_a_sample(spark, monkeypatch):
+    ids = np.arange(20, dtype="<u2").tobytes()
+    df = spark.range(20_000).repartition(4).selectExpr("id", f"X'{ids.hex()}' AS ids")
+    rare, found = spark.sparkContext.broadcast((np.ones(300, dtype=np.float32), 20.0)), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(packing, "SAMPLED", 100)
+    topic = packing.topic
+
+    def counted(*args):
+        found.add(1)
+        return topic(*args)
+
+    monkeypatch.setattr(packing, "topic", counted)
+    assert packing.by_topic(df, rare, 2, 8).select("id").distinct().count() == 20_000
+    assert 20_000 <= found.value < 22_000
+
+
+def test_a_process_keeps_its_encoder():
+    vocabulary = tokens.read_vocabulary()
+    assert tokens.word_ids(vocabulary) is tokens.word_ids(tokens.read_vocabulary())
