@@ -94,12 +94,11 @@ def gold_full_refresh(
     next incremental load applies them again. `first_by` settles contact
     numbers of several identities (see `build_dimension`).
 
-    Sale ids are assigned on a checkpoint of the keyed sales. A plain
-    rescan of Silver files is not used by default: Spark sizes file splits
-    by the cluster's current core count when the input is small relative
-    to the cluster, so executors lost or added between the counting and the
-    numbering jobs could change the partitioning. `silver_is_stable=True`
-    skips the checkpoint where the split sizes are pinned.
+    Sale ids are assigned on the keyed sales once they are written, by file
+    and row. `silver_is_stable=True` skips that extra write where the split
+    sizes of Silver's files are pinned; Spark otherwise sizes them by the
+    cluster's current core count when the input is small, so executors lost
+    or added between counting and numbering could change the partitions.
     Returns (check_name, total_rows, null_ship_date_id) read back from the
     new publication.
     """
