@@ -1,25 +1,25 @@
 """Token ids of texts by a word-level BPE vocabulary file.
 
-Words repeat far more often than they are new, so a task keeps the ids of the
-words that it has met. New words of plain Latin letters go through a byte-pair
-encoder loaded with the same vocabulary, which takes a fifth of the time;
-all others go to the tokenizer itself.
+Words repeat far more often than they are new, so a process keeps the ids of
+the short words that it has met. A text's new words of plain Latin letters go
+together through a byte-pair encoder loaded with the same vocabulary, which
+takes a small part of the time; all others go to the tokenizer itself.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from functools import lru_cache
 
 import numpy as np
-import regex
 import tiktoken
 from tokenizers import Tokenizer
 
 LATIN_END = "ɐ"
-WORD_END = b"\xff"  # a byte that UTF-8 never has
+SHORT = 32  # characters of a word that is worth keeping
 # str.split() takes these for white space, the tokenizer doesn't.
 NOT_SPACE = "\x1c\x1d\x1e\x1f"
 
@@ -37,8 +37,13 @@ def byte_of_letter() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def latin_letters(kind: str) -> str:
+    """The characters before LATIN_END of a general category, as part of a regular expression's set."""
+    return "".join(re.escape(c) for c in map(chr, range(ord(LATIN_END))) if unicodedata.category(c).startswith(kind))
+
+
 class WordIds(dict):
-    """Maps words without white space to their ids, as bytes of `width` each."""
+    """Maps words without white space to their ids, as bytes of `width` each; keeps those of at most `most` short words."""
 
     def __init__(self, vocabulary: str, most: int = 400_000):
         super().__init__()
@@ -54,26 +59,44 @@ class WordIds(dict):
         for token, i in content["model"]["vocab"].items():
             if i not in special:
                 end = len(token) > 4 and token.endswith("</w>")
-                ranks[bytes(letters[c] for c in (token[:-4] if end else token)) + WORD_END * end] = i
-        self.encode_piece = tiktoken.Encoding("words", pat_str=".+", mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_single_piece
-        self.pieces = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        if max(word) < LATIN_END and len(word) < 200:
-            ids = [i for p in self.pieces(unicodedata.normalize("NFC", word).lower()) for i in self.encode_piece(p.encode() + WORD_END)]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = out = b"".join([self.bytes_of[i] for i in ids])
+                ranks[bytes(letters[c] for c in (token[:-4] if end else token)) + b" " * end] = i
+        # No piece has white space, so a space marks its end.
+        self.encode_pieces = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.ends = np.zeros(size, dtype=bool)
+        self.ends[[i for token, i in ranks.items() if len(token) > 1 and token.endswith(b" ")]] = True
+        pattern = content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.pieces = re.compile(pattern.replace(r"\p{L}", latin_letters("L")).replace(r"\p{N}", latin_letters("N"))).findall
+
+    def new(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of words that aren't kept."""
+        latin = [w for w in words if max(w) < LATIN_END]
+        out = {w: self.by_tokenizer(w) for w in words if max(w) >= LATIN_END} if len(latin) < len(words) else {}
+        pieces = [[w] if w.isalpha() else self.pieces(w) for w in map(str.lower, latin)]
+        ids = np.array(self.encode_pieces(" ".join([p for own in pieces for p in own] + [""])), dtype=f"<u{self.width}")
+        ends = np.flatnonzero(self.ends[ids])[np.cumsum([len(own) for own in pieces], dtype=np.int64) - 1] + 1
+        raw, start = ids.tobytes(), 0
+        for word, end in zip(latin, (ends * self.width).tolist(), strict=True):
+            out[word] = raw[start:end]
+            start = end
         return out
 
+    def by_tokenizer(self, text: str) -> bytes:
+        return b"".join([self.bytes_of[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
+
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
         if any(c in text for c in NOT_SPACE):
-            return b"".join([self.bytes_of[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
-        return b"".join(map(self.__getitem__, text.split()))
+            return self.by_tokenizer(text)
+        words = text.split()
+        ids = list(map(self.get, words))
+        if None in ids:
+            new = self.new(list({w for w, i in zip(words, ids, strict=True) if i is None}))
+            ids = [new[w] if i is None else i for w, i in zip(words, ids, strict=True)]
+            if len(self) + len(new) > self.most:
+                self.clear()
+            self.update({w: i for w, i in new.items() if len(w) <= SHORT})
+        return b"".join(ids)
 
     def numbers(self, raw: bytes) -> np.ndarray:
         return np.frombuffer(raw, dtype=f"<u{self.width}")

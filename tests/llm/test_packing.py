@@ -133,3 +133,13 @@ def test_topics_are_found_once_but_for_a_sample(spark, monkeypatch):
 def test_a_process_keeps_its_encoder():
     vocabulary = tokens.read_vocabulary()
     assert tokens.word_ids(vocabulary) is tokens.word_ids(tokens.read_vocabulary())
+
+
+def test_new_words_are_encoded_together(monkeypatch):
+    ids, calls = tokens.WordIds(tokens.read_vocabulary()), []
+    encode = ids.encode_pieces
+    monkeypatch.setattr(ids, "encode_pieces", lambda text: calls.append(text) or encode(text))
+    text = " ".join(f"zor{a}{b}kel, Mip{b}" for a in "aeiou" for b in "bcdfg") + " " + "verylong" * 20
+    assert ids.encode(text) == ids.encode(text)
+    assert calls[0].count(" ") > 50 and len(calls) == 2  # the long word isn't kept
+    assert calls[1] == "verylong" * 20 + " "
